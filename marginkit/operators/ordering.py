@@ -23,17 +23,16 @@ def measure_order(measure: str, keys: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(measure)] + [F.asc_nulls_last(k) for k in keys]
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number rows 1..n in ``order`` without moving them through one task.
+def _numbered(df: DataFrame, order: Sequence[Column], numbering, name: str) -> DataFrame:
+    """Apply a window numbering over the whole frame without one big task.
 
-    Rows are range-partitioned on the order, numbered inside each range, and
-    shifted by the sizes of the earlier ranges.  The offsets table holds one row
-    per partition, so broadcasting it is bounded by the partition count.
+    Rows are range-partitioned on the order (equal values land in the same
+    partition), numbered inside each partition, and shifted by the row counts of
+    the earlier partitions.  The offsets table has one row per partition, so
+    broadcasting it is bounded by the partition count.
     """
     ranged = df.repartitionByRange(*order).withColumn(PART, F.spark_partition_id())
-    local = ranged.withColumn(
-        LOCAL, F.row_number().over(Window.partitionBy(PART).orderBy(*order))
-    )
+    local = ranged.withColumn(LOCAL, numbering.over(Window.partitionBy(PART).orderBy(*order)))
     offsets = (
         local.groupBy(PART)
         .agg(F.count(F.lit(1)).alias("_mk_size"))
@@ -49,11 +48,21 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     return (
         local.join(F.broadcast(offsets), PART)
-        .withColumn(name, (F.col(OFFSET) + F.col(LOCAL)).cast("int"))
+        .withColumn(name, F.col(OFFSET) + F.col(LOCAL))
         .drop(PART, LOCAL, OFFSET)
     )
 
 
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n in ``order`` (ties must already be broken by the order)."""
+    return _numbered(df, order, F.row_number(), name).withColumn(name, F.col(name).cast("int"))
+
+
+def with_rank(df: DataFrame, order: Column, name: str = "rank") -> DataFrame:
+    """SQL ``rank()`` over the whole frame: 1 + the number of rows strictly before."""
+    return _numbered(df, [order], F.rank(), name)
+
+
 def top_k_per_group(
     df: DataFrame,
     groups: Sequence[str],
