@@ -194,7 +194,11 @@ WITH raw_orders AS (
     discount,
     CASE WHEN isnan(profit) THEN NULL ELSE profit END AS profit,
     source_file,
-    loaded_at
+    loaded_at,
+    order_records.price AS price_text,
+    order_records.order_date AS order_date_text,
+    order_records.ship_date AS ship_date_text,
+    order_records.profit AS profit_raw
   FROM order_records
 ), enriched_customers AS (
   SELECT customer_id AS CustomerID, customer_name AS CustomerName, country AS Country, segment AS Segment
