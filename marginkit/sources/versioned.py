@@ -1,0 +1,61 @@
+"""Stored tables updated by merges, with exactly-once batches.
+
+Each commit writes a complete new version of the table as Parquet under the
+table folder, then appends one row to the table's log: the version number,
+where the data lies and the batch keys (files, load days) it merged.  The log
+row is the commit point, so a job that stops half-way leaves at most an
+unreferenced folder, and a rerun sees which batches are already merged and
+skips them.  Everything goes through Spark's own readers and writers, so the
+folder can be on any storage the cluster shares.  (A table format with MERGE
+support, where available, does the same job.)
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "version int, data_path string, batch_keys array<string>, rows bigint"
+
+
+class VersionedTable:
+    """A Parquet table at ``path`` whose current version is named by its log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_path = f"{self.path}/_log"
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _head(self):
+        return self.log().orderBy(F.desc("version")).limit(1).collect()
+
+    def current(self) -> DataFrame | None:
+        head = self._head()
+        return self.spark.read.parquet(head[0]["data_path"]) if head else None
+
+    def merged(self, keys) -> set[str]:
+        """Which of ``keys`` are already committed; only those keys reach the driver."""
+        wanted = list(keys)
+        if not wanted:
+            return set()
+        found = self.log().select(F.explode("batch_keys").alias("key")).where(F.col("key").isin(wanted))
+        return {row["key"] for row in found.distinct().collect()}
+
+    def commit(self, df: DataFrame, batch_keys) -> DataFrame:
+        """Write ``df`` as the next version and record ``batch_keys`` as merged."""
+        head = self._head()
+        version = head[0]["version"] + 1 if head else 1
+        data_path = f"{self.path}/v{version:06d}"
+        df.write.mode("errorifexists").parquet(data_path)
+        stored = self.spark.read.parquet(data_path)
+        rows = stored.count()
+        entry = self.spark.createDataFrame([(version, data_path, sorted(batch_keys), rows)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return stored
