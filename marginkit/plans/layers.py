@@ -294,3 +294,20 @@ def enriched_orders_job(spark, base: str) -> DataFrame:
 def profit_aggregate_job(spark, base: str) -> DataFrame:
     aggregate = publish(profit_aggregate(load_enriched_orders(spark, base)), "profit_aggregate")
     return money_as_double(aggregate, "TotalProfit")
+
+
+def price_sql(text: str) -> str:
+    """Reference SQL (DuckDB) cleaning price text as ``clean_price`` does."""
+    body = f"regexp_replace(regexp_replace({text}, '%+$', ''), '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({body}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+        f"THEN CAST({body} AS DOUBLE) END"
+    )
+
+
+def date_sql(text: str) -> str:
+    """Reference SQL (DuckDB) parsing day/month/year text as ``parse_day_month_year`` does."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\s*[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime(regexp_replace({text}, '^\\s+', ''), '%d/%m/%Y') AS DATE) END"
+    )
