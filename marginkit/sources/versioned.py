@@ -53,7 +53,8 @@ class VersionedTable:
         head = self._head()
         version = head[0]["version"] + 1 if head else 1
         data_path = f"{self.path}/v{version:06d}"
-        df.write.mode("errorifexists").parquet(data_path)
+        # An unreferenced folder left by an interrupted commit is simply replaced.
+        df.write.mode("overwrite").parquet(data_path)
         stored = self.spark.read.parquet(data_path)
         rows = stored.count()
         entry = self.spark.createDataFrame([(version, data_path, sorted(batch_keys), rows)], LOG_SCHEMA)
