@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Price text: a decimal number with surrounding white space, then any run of
+# trailing '%' (dropping the '%'s first and trimming second accepts exactly this).
+PRICE_TEXT = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*%*\z"
 # A day/month/year date: optional leading white space, 1-2 digit day and month,
 # 4-digit year and nothing after it.
 DAY_MONTH_YEAR = r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
@@ -26,16 +27,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def price_text(text: Column | str) -> Column:
-    """Price text with every trailing '%' dropped, then surrounding white space."""
-    stripped = F.regexp_replace(_col(text), r"%+\z", "")
-    return F.regexp_replace(stripped, r"^\s+|\s+\z", "")
-
-
 def clean_price(text: Column | str) -> Column:
-    """Parse price text at face value ('20%' is 20.0); anything unparseable is null."""
-    body = price_text(text)
-    return F.when(body.rlike(DECIMAL_NUMBER), body.cast("double"))
+    """Parse price text at face value ('20%' is 20.0); anything unparseable is null.
+
+    One anchored regular expression both validates and extracts the number.
+    """
+    number = F.regexp_extract(_col(text), PRICE_TEXT, 1)
+    return F.when(number != "", number.cast("double"))
 
 
 def strict_price(text: Column | str) -> Column:
