@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from marginkit.functions.cleaning import (
     as_double,
@@ -25,7 +26,7 @@ from marginkit.functions.cleaning import (
     round_cents,
     strict_price,
 )
-from marginkit.operators.joins import join_dimension
+from marginkit.operators.joins import fits_broadcast, join_dimension
 from marginkit.plans.views import publish
 from marginkit.sources.tables import Inputs
 
@@ -168,6 +169,41 @@ def profit_aggregate(enriched: DataFrame) -> DataFrame:
     )
 
 
+def summarized_lines(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Enriched profit at (Year, customer id, product id) grain, summed before the joins.
+
+    Exact sums distribute over the join, so grouping these rows by any
+    dimension attributes gives the same totals as grouping the enriched lines.
+    Summing first collapses a hot customer's lines map-side to one row per
+    year and product, so a shuffle join on the customer key moves aggregates,
+    not raw lines.  Profit is an exact decimal; Lines counts enriched lines.
+    """
+    totals = (
+        raw.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(F.year("order_date").alias("Year"), "customer_id", "product_id")
+        .agg(exact_sum(round_cents("profit")).alias("Profit"), F.count(F.lit(1)).alias("Lines"))
+    )
+    joined = join_dimension(totals, customers, "customer_id", "CustomerID")
+    joined = join_dimension(joined, products, "product_id", "ProductID")
+    return joined.select(
+        "Year", "CustomerID", "CustomerName", "Country", "Segment", "ProductID", "Category", "SubCategory",
+        "Profit", "Lines",
+    )
+
+
+def load_profit_basis(spark, base: str) -> DataFrame:
+    """Rows to total profit from: enriched lines with Year when both dimensions
+    can be broadcast (one shuffle, of partial aggregates), otherwise line totals
+    summed before the shuffle joins (see ``summarized_lines``)."""
+    inputs = Inputs.load(spark, base)
+    raw = raw_orders(inputs.order_records)
+    customers = enriched_customers(inputs.customer_sheet)
+    products = enriched_products(inputs.product_list)
+    if fits_broadcast(customers) and fits_broadcast(products):
+        return with_year(enriched_orders(raw, customers, products))
+    return summarized_lines(raw, customers, products)
+
+
 def money_as_double(df: DataFrame, *columns: str) -> DataFrame:
     """Cast exact decimal money columns to double for returned results."""
     return df.withColumns({c: as_double(c) for c in columns})
@@ -292,7 +328,12 @@ def enriched_orders_job(spark, base: str) -> DataFrame:
 
 
 def profit_aggregate_job(spark, base: str) -> DataFrame:
-    aggregate = publish(profit_aggregate(load_enriched_orders(spark, base)), "profit_aggregate")
+    basis = load_profit_basis(spark, base)
+    money = basis.schema["Profit"].dataType
+    totals = basis.groupBy(*AGGREGATE_KEYS).agg(
+        (F.sum("Profit") if isinstance(money, DecimalType) else exact_sum("Profit")).alias("TotalProfit")
+    )
+    aggregate = publish(totals, "profit_aggregate")
     return money_as_double(aggregate, "TotalProfit")
 
 

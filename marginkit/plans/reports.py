@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from marginkit.functions.cleaning import money
 from marginkit.operators.ordering import measure_order, with_position
-from marginkit.plans.layers import LAYERS_SQL, load_enriched_orders, money_as_double, with_year
+from marginkit.plans.layers import LAYERS_SQL, load_profit_basis, money_as_double
 
 REPORT_KEYS = {
     "profit_by_year": ["Year"],
@@ -131,8 +131,8 @@ LIMIT 20
 
 
 def _report_job(spark, base: str, name: str) -> DataFrame:
-    lines = with_year(load_enriched_orders(spark, base))
-    return money_as_double(report(lines, name, measure="Profit"), "Profit")
+    basis = load_profit_basis(spark, base)
+    return money_as_double(report(basis, name, measure="Profit"), "Profit")
 
 
 def profit_by_year_job(spark, base: str) -> DataFrame:
@@ -153,6 +153,5 @@ def profit_by_customer_year_job(spark, base: str) -> DataFrame:
 
 def preview_top_job(spark, base: str, n: int = 20) -> DataFrame:
     """The top ``n`` customer names by profit, numbered in report order."""
-    lines = load_enriched_orders(spark, base)
-    by_name = report(lines, "profit_by_customer", measure="Profit", ordered=False)
+    by_name = report(load_profit_basis(spark, base), "profit_by_customer", measure="Profit", ordered=False)
     return money_as_double(preview_top(by_name, REPORT_KEYS["profit_by_customer"], n), "Profit")

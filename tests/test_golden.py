@@ -149,3 +149,16 @@ def test_empty_orders_publish_layers_but_fail_reports(spark, tables, tmp_path):
     checks = {r["name"]: r for r in run.checks.collect()}
     assert all(checks[n]["present"] for n in checks)
     assert {n for n, r in checks.items() if not r["passed"]} == set(views.REPORTS)
+
+
+def test_summed_lines_give_the_same_reports(tables):
+    orders, customers, products = tables
+    raw = layers.raw_orders(orders)
+    dims = layers.enriched_customers(customers), layers.enriched_products(products)
+    summed = layers.summarized_lines(raw, *dims)
+    lines = layers.with_year(layers.enriched_orders(raw, *dims))
+    for name in EXPECTED:
+        assert reports.report(summed, name, measure="Profit").collect() == reports.report(
+            lines, name, measure="Profit"
+        ).collect()
+    assert summed.agg(F.sum("Lines")).first()[0] == lines.count()
