@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginkit.session import storage_root
+
 PART = "_mk_part"
 LOCAL = "_mk_local"
 OFFSET = "_mk_offset"
@@ -29,10 +31,13 @@ def _numbered(df: DataFrame, order: Sequence[Column], numbering, name: str) -> D
     Rows are range-partitioned on the order (equal values land in the same
     partition), numbered inside each partition, and shifted by the row counts of
     the earlier partitions.  The offsets table has one row per partition, so
-    broadcasting it is bounded by the partition count.
+    broadcasting it is bounded by the partition count.  The numbered rows are
+    checkpointed once, so the offsets and the rows they shift come from the
+    same range partitioning.
     """
+    storage_root(df.sparkSession)
     ranged = df.repartitionByRange(*order).withColumn(PART, F.spark_partition_id())
-    local = ranged.withColumn(LOCAL, numbering.over(Window.partitionBy(PART).orderBy(*order)))
+    local = ranged.withColumn(LOCAL, numbering.over(Window.partitionBy(PART).orderBy(*order))).checkpoint()
     offsets = (
         local.groupBy(PART)
         .agg(F.count(F.lit(1)).alias("_mk_size"))
