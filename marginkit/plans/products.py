@@ -226,3 +226,16 @@ SELECT product_id, count(*) AS rows, count(DISTINCT (category, sub_category)) AS
        list_sort(list(DISTINCT sub_category) FILTER (WHERE sub_category IS NOT NULL)) AS sub_categories
 FROM product_list GROUP BY product_id HAVING count(DISTINCT (category, sub_category)) > 1
 """
+
+PRODUCT_CO_PURCHASE_COMPONENTS_SQL = LAYERS_SQL.replace("WITH raw_orders AS", "WITH RECURSIVE raw_orders AS", 1) + """
+, b AS (SELECT DISTINCT OrderID, ProductID FROM wide_lines WHERE OrderID IS NOT NULL)
+, nodes AS (SELECT DISTINCT ProductID FROM wide_lines)
+, links AS (SELECT DISTINCT x.ProductID AS a, y.ProductID AS z FROM b x JOIN b y ON x.OrderID = y.OrderID)
+, reach(node, label) AS (
+  SELECT ProductID, ProductID FROM nodes
+  UNION
+  SELECT l.z, r.label FROM reach r JOIN links l ON l.a = r.node
+)
+, comp AS (SELECT node AS ProductID, min(label) AS component FROM reach GROUP BY node)
+SELECT ProductID, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

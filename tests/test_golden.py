@@ -162,3 +162,12 @@ def test_summed_lines_give_the_same_reports(tables):
             lines, name, measure="Profit"
         ).collect()
     assert summed.agg(F.sum("Lines")).first()[0] == lines.count()
+
+
+def test_sql_reports_over_views_equal_dataframe_reports(spark, tables, tmp_path):
+    run = pipeline.run_profit_pipeline(spark, *tables, str(tmp_path / "sql"))
+    for name, sql_df in pipeline.sql_reports(spark).items():
+        frame = reports.report(run.profit_aggregate, name)
+        assert [tuple(r) for r in sql_df.collect()] == [
+            tuple(float(v) if hasattr(v, "is_nan") else v for v in r) for r in frame.collect()
+        ]
