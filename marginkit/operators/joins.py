@@ -9,6 +9,7 @@ drop out and a repeated dimension key multiplies its lines.
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,10 @@ def _payload_bytes(df: DataFrame):
     return reduce(lambda a, b: a + b, sizes, F.lit(16))
 
 
+# Checks already made, per DataFrame object and limits.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
 def fits_broadcast(
     dim: DataFrame,
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -36,8 +41,16 @@ def fits_broadcast(
     """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` of data.
 
     The scan stops after ``max_rows + 1`` rows, so the check stays cheap on a
-    dimension far too large to broadcast.
+    dimension far too large to broadcast.  The answer is remembered for the
+    same DataFrame object, so choosing a plan and building it check once.
     """
+    known = _CHECKED.setdefault(dim, {})
+    if (max_rows, max_bytes) not in known:
+        known[(max_rows, max_bytes)] = _measure(dim, max_rows, max_bytes)
+    return known[(max_rows, max_bytes)]
+
+
+def _measure(dim: DataFrame, max_rows: int, max_bytes: int) -> bool:
     row = (
         dim.limit(max_rows + 1)
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(_payload_bytes(dim)).alias("bytes"))
