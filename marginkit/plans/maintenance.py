@@ -14,17 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions.cleaning import as_double, utc_day
+from marginkit.functions.cleaning import as_double, exact_sum, utc_day
 from marginkit.plans.layers import (
     AGGREGATE_KEYS,
     LAYERS_SQL,
     enriched_customers,
     enriched_products,
     order_lines,
-    profit_aggregate,
     raw_orders,
+    with_year,
 )
-from marginkit.session import fresh_location
+from marginkit.session import fresh_location, storage_root
 from marginkit.sources.tables import CUSTOMER_SHEET, ORDER_RECORDS, Inputs, read_table
 from marginkit.sources.versioned import VersionedTable
 
@@ -148,19 +148,32 @@ def _profit_lines(inputs: Inputs) -> DataFrame:
     ).withColumn("_load_day", utc_day("loaded_at"))
 
 
-def merge_profit_days(table: VersionedTable, lines: DataFrame, days) -> DataFrame:
-    """Merge the enriched lines loaded on ``days`` (UTC) into the stored aggregate.
+def daily_profit_partials(lines: DataFrame) -> DataFrame:
+    """Exact profit per UTC load day and aggregate group: each day's contribution.
+
+    One pass over the lines; merging a day then only touches its partial
+    totals, never the raw lines again.
+    """
+    return (
+        with_year(lines)
+        .groupBy("_load_day", *AGGREGATE_KEYS)
+        .agg(exact_sum("Profit").cast("decimal(38,2)").alias("TotalProfit"))
+    )
+
+
+def merge_profit_days(table: VersionedTable, partials: DataFrame, days) -> DataFrame:
+    """Merge the partial totals of the UTC load ``days`` into the stored aggregate.
 
     Sums are associative, so merging a set of days at once equals merging them
-    day by day; days already merged are skipped.
+    day by day; days already merged are skipped.  A group whose every profit
+    so far is null keeps a null total.
     """
     keys = {d.isoformat(): d for d in days}
     pending = sorted(set(keys) - table.merged(keys))
     current = table.current()
     if not pending:
         return current
-    batch = lines.where(F.col("_load_day").isin([keys[k] for k in pending]))
-    added = profit_aggregate(batch).withColumn("TotalProfit", F.col("TotalProfit").cast("decimal(38,2)"))
+    added = partials.where(F.col("_load_day").isin([keys[k] for k in pending])).drop("_load_day")
     merged = added if current is None else current.unionByName(added)
     totals = merged.groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
     return table.commit(totals, pending)
@@ -192,15 +205,16 @@ def customer_history_job(spark: SparkSession, base: str) -> DataFrame:
 
 def profit_aggregate_merge_job(spark: SparkSession, base: str) -> DataFrame:
     """Merge all load days into a fresh stored aggregate, one load year per batch."""
-    lines = _profit_lines(Inputs.load(spark, base))
+    storage_root(spark)
+    partials = daily_profit_partials(_profit_lines(Inputs.load(spark, base))).checkpoint()
     days = [
         row["_load_day"]
-        for row in lines.select("_load_day").distinct().orderBy("_load_day").collect()
+        for row in partials.select("_load_day").distinct().orderBy("_load_day").collect()
     ]
     table = VersionedTable(spark, fresh_location(spark, "profit-aggregate"))
     stored = None
     for year in sorted({d.year for d in days}):
-        stored = merge_profit_days(table, lines, [d for d in days if d.year == year])
+        stored = merge_profit_days(table, partials, [d for d in days if d.year == year])
     if stored is None:
         stored = spark.createDataFrame([], "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2)")
     return stored.withColumn("TotalProfit", as_double("TotalProfit"))

@@ -26,6 +26,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_log"
+        self._known_head = None
 
     def log(self) -> DataFrame:
         try:
@@ -34,7 +35,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _head(self):
-        return self.log().orderBy(F.desc("version")).limit(1).collect()
+        """The newest log row; read once, then kept current by this writer's commits."""
+        if self._known_head is None:
+            self._known_head = self.log().orderBy(F.desc("version")).limit(1).collect()
+        return self._known_head
 
     def current(self) -> DataFrame | None:
         head = self._head()
@@ -59,4 +63,5 @@ class VersionedTable:
         rows = stored.count()
         entry = self.spark.createDataFrame([(version, data_path, sorted(batch_keys), rows)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._known_head = entry.collect()
         return stored

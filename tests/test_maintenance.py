@@ -80,9 +80,10 @@ def test_profit_merge_day_by_day_equals_batch(spark, tmp_path):
     days = F.when(F.col("row_id") % 3 == 0, F.lit(_t(1))).when(F.col("row_id") % 3 == 1, F.lit(_t(2))).otherwise(F.lit(_t(3)))
     orders = orders.withColumn("loaded_at", days)
     lines = maintenance._profit_lines(layers.Inputs(orders, customers, products))
+    partials = maintenance.daily_profit_partials(lines)
     table = VersionedTable(spark, str(tmp_path / "agg"))
     for day in (1, 2, 3, 2):
-        stored = maintenance.merge_profit_days(table, lines, [_t(day).date()])
+        stored = maintenance.merge_profit_days(table, partials, [_t(day).date()])
     expected = layers.profit_aggregate(
         layers.enriched_orders(layers.raw_orders(orders), layers.enriched_customers(customers), layers.enriched_products(products))
     )
