@@ -1,8 +1,11 @@
 """Joins of the order fact to its dimensions.
 
 A dimension is broadcast only after a cheap bounded scan proves it small (at
-most ``max_rows`` rows and ``max_bytes`` of payload); otherwise the join is a
-shuffle join, whose hot keys Spark's adaptive execution splits at run time.
+most ``max_rows`` rows and ``max_bytes`` of payload).  Otherwise the join is a
+shuffle join: keys holding a large share of a sample of the fact are split
+over several salts (their dimension rows are copied once per salt), so no
+single task receives a hot key's rows, and adaptive execution handles the
+rest.
 Inner equi-joins never match null keys, so lines with a missing or unknown id
 drop out and a repeated dimension key multiplies its lines.
 """
@@ -59,6 +62,46 @@ def _measure(dim: DataFrame, max_rows: int, max_bytes: int) -> bool:
     return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
+SALT = "_mk_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01, fraction: float = 0.001, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of a ``fraction`` sample of the fact's non-null keys.
+
+    At most 1/share keys can qualify, so the list brought back is bounded.
+    """
+    sample = fact.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_t")).withColumn("_one", F.lit(1))
+    hot = (
+        counts.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .where(F.col("_n") >= F.lit(share) * F.col("_t"))
+        .select("_k")
+    )
+    return [row["_k"] for row in hot.collect()]
+
+
+def salted_join(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, hot: list, salts: int = 32, how: str = "inner"
+) -> DataFrame:
+    """Shuffle join that spreads each hot key over ``salts`` tasks.
+
+    A fact row of a hot key takes a salt from a hash of its own values
+    (deterministic, so a retried task sends rows where the first attempt did);
+    the dimension rows of hot keys are copied once per salt, all other rows use
+    salt 0.  Each fact row still meets every matching dimension row exactly once.
+    """
+    is_hot = F.col(fact_key).isin(hot)
+    salted_fact = fact.withColumn(
+        SALT, F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
+    )
+    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn(SALT, F.explode(copies)).withColumnRenamed(SALT, "_mk_dim_salt")
+    condition = (F.col(fact_key) == F.col(dim_key)) & (F.col(SALT) == F.col("_mk_dim_salt"))
+    return salted_fact.join(salted_dim, condition, how).drop(SALT, "_mk_dim_salt")
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -68,6 +111,14 @@ def join_dimension(
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Equi-join ``fact.fact_key == dim.dim_key``; the columns keep their own names."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
-    return fact.join(side, F.col(fact_key) == F.col(dim_key), how)
+    """Equi-join ``fact.fact_key == dim.dim_key``; the columns keep their own names.
+
+    Broadcast when the dimension is proven small; otherwise a shuffle join,
+    salted for the hot keys of the fact.
+    """
+    if fits_broadcast(dim, max_rows, max_bytes):
+        return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
+    hot = hot_keys(fact, fact_key)
+    if hot and how in ("inner", "left"):
+        return salted_join(fact, dim, fact_key, dim_key, hot, how=how)
+    return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)

@@ -171,3 +171,17 @@ def test_sql_reports_over_views_equal_dataframe_reports(spark, tables, tmp_path)
         assert [tuple(r) for r in sql_df.collect()] == [
             tuple(float(v) if hasattr(v, "is_nan") else v for v in r) for r in frame.collect()
         ]
+
+
+def test_large_dimension_path_gives_the_same_results(spark, data_dir, monkeypatch):
+    from marginkit.operators import joins
+    from marginkit.sources.tables import read_table
+
+    base = f"{data_dir}/sf0.01"
+    expected_fact = sorted(map(tuple, layers.enriched_orders_job(spark, base).collect()), key=str)
+    expected_report = reports.profit_by_customer_year_job(spark, base).collect()
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *args, **kwargs: False)
+    monkeypatch.setattr(layers, "fits_broadcast", lambda *args, **kwargs: False)
+    assert joins.hot_keys(layers.raw_orders(read_table(spark, base, "order_records")), "customer_id")
+    assert sorted(map(tuple, layers.enriched_orders_job(spark, base).collect()), key=str) == expected_fact
+    assert reports.profit_by_customer_year_job(spark, base).collect() == expected_report

@@ -89,3 +89,20 @@ def test_broadcast_check_is_bounded(spark):
     assert fits_broadcast(small, max_rows=10)
     assert not fits_broadcast(small, max_rows=9)
     assert not fits_broadcast(small, max_rows=100, max_bytes=50)
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    from marginkit.operators.joins import hot_keys, join_dimension, salted_join
+
+    # Made-up skewed fact: one key holds a third of the rows; dimension keys repeat.
+    fact = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)] + [(None, -1)], "key string, v int"
+    )
+    dim = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), ("zz", "d")], "dkey string, attr string")
+    assert hot_keys(fact, "key", share=0.2, fraction=1.0) == ["hot"]
+    for how in ("inner", "left"):
+        salted = salted_join(fact, dim, "key", "dkey", ["hot"], salts=8, how=how)
+        plain = fact.join(dim, F.col("key") == F.col("dkey"), how)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    forced = join_dimension(fact, dim, "key", "dkey", max_rows=1)
+    assert forced.count() == fact.join(dim, F.col("key") == F.col("dkey")).count()
