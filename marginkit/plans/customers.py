@@ -15,6 +15,7 @@ from marginkit.functions.cleaning import as_double, exact_sum, month_start
 from marginkit.operators.ordering import measure_order, top_k_per_group, with_rank
 from marginkit.plans.layers import LAYERS_SQL, load_order_lines, with_year
 from marginkit.plans.reports import report
+from marginkit.session import storage_root
 from marginkit.sources.tables import CUSTOMER_SHEET, read_table
 
 
@@ -78,6 +79,21 @@ def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
     ).withColumn("rate", F.col("repeat_customers") / F.col("customers"))
 
 
+def _with_count_ahead(df: DataFrame, column: str, descending: bool, name: str) -> DataFrame:
+    """Add 1 + the number of rows whose ``column`` comes strictly before in the order.
+
+    Counts come from a histogram of the column's distinct values: recency has
+    at most one value per calendar day and order counts at most about
+    sqrt(2 * orders) distinct values, so the running sum over the histogram is
+    small however many customers there are.
+    """
+    hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+    order = F.desc(column) if descending else F.asc(column)
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = hist.select(column, (F.coalesce(F.sum("_c").over(before), F.lit(0)) + 1).alias(name))
+    return df.join(ahead, column)
+
+
 def _score(rank_col: str, population: str):
     """1 + floor(5 * (customers strictly ahead) / N)."""
     return (F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col(population)) + 1).cast("int")
@@ -86,8 +102,9 @@ def _score(rank_col: str, population: str):
 def rfm_scores(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores, ties sharing a score.
 
-    The counts of customers ahead are global ranks computed by range
-    partitioning (no single-task window over all customers).
+    Counts of customers ahead come from histograms for recency and frequency
+    and from a range-partitioned global rank for monetary (no single-task
+    window over all customers).
     """
     dated = lines.where(F.col("OrderDate").isNotNull())
     per_customer = dated.groupBy("CustomerID").agg(
@@ -100,13 +117,17 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         _count().alias("_n"),
         F.count("_monetary").alias("_n_m"),
     ).withColumn("_k", F.lit(1))
+    # Every score reads the per-customer table; store it once instead of
+    # recomputing the scan, joins and aggregation for each of them.
+    storage_root(lines.sparkSession)
     scored = (
         per_customer.withColumn("_k", F.lit(1))
         .join(F.broadcast(stats), "_k")
         .withColumn("recency_days", F.datediff("_as_of", "_last"))
+        .checkpoint()
     )
-    scored = with_rank(scored, F.desc("recency_days"), "_r_rank")
-    scored = with_rank(scored, F.asc("frequency"), "_f_rank")
+    scored = _with_count_ahead(scored, "recency_days", True, "_r_rank")
+    scored = _with_count_ahead(scored, "frequency", False, "_f_rank")
     known = scored.where(F.col("_monetary").isNotNull())
     unknown = scored.where(F.col("_monetary").isNull()).withColumn("_m_rank", F.lit(None).cast("bigint"))
     scored = with_rank(known, F.asc("_monetary"), "_m_rank").unionByName(unknown)
