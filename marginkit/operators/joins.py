@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginkit.session import storage_root
+
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -70,15 +72,11 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01, fraction: float = 0
 
     At most 1/share keys can qualify, so the list brought back is bounded.
     """
+    storage_root(fact.sparkSession)
     sample = fact.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_t")).withColumn("_one", F.lit(1))
-    hot = (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_n") >= F.lit(share) * F.col("_t"))
-        .select("_k")
-    )
+    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = counts.where(F.col("_n") >= F.lit(share * total)).select("_k")
     return [row["_k"] for row in hot.collect()]
 
 

@@ -112,19 +112,16 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         F.countDistinct("OrderID").alias("frequency"),
         exact_sum("Profit").alias("_monetary"),
     )
-    stats = per_customer.agg(
-        F.max("_last").alias("_as_of"),
-        _count().alias("_n"),
-        F.count("_monetary").alias("_n_m"),
-    ).withColumn("_k", F.lit(1))
     # Every score reads the per-customer table; store it once instead of
     # recomputing the scan, joins and aggregation for each of them.
     storage_root(lines.sparkSession)
-    scored = (
-        per_customer.withColumn("_k", F.lit(1))
-        .join(F.broadcast(stats), "_k")
-        .withColumn("recency_days", F.datediff("_as_of", "_last"))
-        .checkpoint()
+    per_customer = per_customer.checkpoint()
+    stats = per_customer.agg(F.max("_last"), _count(), F.count("_monetary")).first()
+    scored = per_customer.select(
+        "*",
+        F.lit(stats[1]).cast("long").alias("_n"),
+        F.lit(stats[2]).cast("long").alias("_n_m"),
+        F.datediff(F.lit(stats[0]).cast("date"), "_last").alias("recency_days"),
     )
     scored = _with_count_ahead(scored, "recency_days", True, "_r_rank")
     scored = _with_count_ahead(scored, "frequency", False, "_f_rank")

@@ -9,7 +9,7 @@ over the order-product graph with the lineage cut at every round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.cleaning import as_double, exact_sum
@@ -53,7 +53,7 @@ def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Support, confidence and lift of product pairs bought together in ``min_orders``+ orders."""
     basket = baskets(lines)
     per_product = basket.groupBy("ProductID").agg(_count().alias("n"))
-    orders = basket.agg(F.countDistinct("OrderID").alias("T")).withColumn("_k", F.lit(1))
+    orders = F.lit(basket.agg(F.countDistinct("OrderID")).first()[0]).cast("long")
     # A pair in k orders needs each of its products in at least k orders.
     frequent = basket.join(per_product.where(F.col("n") >= min_orders).select("ProductID"), "ProductID", "left_semi")
     a = frequent.select("OrderID", F.col("ProductID").alias("product_a"))
@@ -66,12 +66,7 @@ def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     )
     n_a = per_product.select(F.col("ProductID").alias("product_a"), F.col("n").alias("n_a"))
     n_b = per_product.select(F.col("ProductID").alias("product_b"), F.col("n").alias("n_b"))
-    out = (
-        pairs.join(n_a, "product_a")
-        .join(n_b, "product_b")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(orders), "_k")
-    )
+    out = pairs.join(n_a, "product_a").join(n_b, "product_b").withColumn("T", orders)
     support = F.col("together") / F.col("T")
     return out.select(
         "product_a",
@@ -129,18 +124,18 @@ def heavy_hitter_products(order_records: DataFrame, share: float = 0.01) -> Data
     """Products holding at least ``share`` of all order rows with a product id.
 
     Counting per product runs as one scan with map-side partial aggregation; the
-    grand total is summed from the per-product counts, so the rows are read
-    once.  The reported counts are exact, well inside any approximation bound.
+    grand total is summed over the per-product counts (one row per product), so
+    the rows are read once.  The reported counts are exact, well inside any
+    approximation bound.
     """
     counts = (
         order_records.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(_count().alias("rows"))
     )
-    total = counts.agg(F.sum("rows").alias("_n")).withColumn("_k", F.lit(1))
+    total = F.sum("rows").over(Window.partitionBy())
     return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
+        counts.withColumn("_n", total)
         .where(F.col("rows") >= F.lit(share) * F.col("_n"))
         .select("product_id", F.col("rows").cast("double").alias("approx_rows"))
     )

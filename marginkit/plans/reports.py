@@ -92,8 +92,8 @@ def consistency_checks(enriched: DataFrame, aggregate: DataFrame, reports: dict[
             )
         )
     actual = reduce(DataFrame.unionByName, totals)
-    expected = expected.select(F.col("expected").cast("decimal(38,2)").alias("expected"), F.lit(1).alias("_k"))
-    joined = actual.withColumn("_k", F.lit(1)).join(F.broadcast(expected), "_k")
+    total = expected.select(F.col("expected").cast("decimal(38,2)")).first()[0]
+    joined = actual.withColumn("expected", F.lit(total).cast("decimal(38,2)"))
     return joined.select(
         "check",
         F.col("expected").cast("double").alias("expected"),
