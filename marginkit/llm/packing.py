@@ -7,15 +7,14 @@ full.  Full windows need no padding, so padding is confined to one sequence per
 task.  Sequences of one context size are then numbered through and dealt into
 training steps that all hold the same number of tokens.
 
-Tokenizing dominates the cost.  Byte-pair tokenizers never merge across a
-single space between two visible characters, so each task looks up whole
-space-delimited pieces in a bounded cache and only encodes unseen ones.
+Tokenizing dominates the cost, so the tokenizer's definition is run by the
+fastest encoder that gives the same ids.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,53 +31,29 @@ from marginkit.sources.tables import read_table
 CONTEXT_SIZES = (128, 256, 512, 1024)
 STEP_TOKENS = 65_536
 END_ID = 0
-_SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class CachedTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes, piece by piece from a cache."""
-
-    def __init__(self, definition: str, most_bytes: int = 96 << 20):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most_bytes = most_bytes
-        self.held = 0
-        self.after_space: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
-        # Pieces that touch other white space can't be encoded alone; None marks them.
-        self.after_space.update(dict.fromkeys(pieces))
-        self.after_space.update(zip(new, self._ids([" " + p for p in new]), strict=True))
-        self.held += sum(200 + 5 * len(p) for p in pieces)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.held > self.most_bytes:
-            self.after_space, self.held = {}, 0
-        known = self.after_space
-        split = [t.split(" ") for t in texts]
-        unseen = set().union(*(p[1:] for p in split)).difference(known)
-        self._learn(unseen)
-        odd = [i for i, p in enumerate(split) if any(known[x] is None for x in p[1:])]
-        if odd:
-            for i in odd:
-                split[i] = _SAFE_SPACE.split(texts[i])
-            # Only runs of white space at the ends of a text are left to these pieces.
-            self._learn({x for i in odd for x in split[i][1:]}.difference(known))
-        heads = self._ids([p[0] for p in split])
-        out = []
-        for text, pieces, head in zip(texts, split, heads, strict=True):
-            try:
-                out.append(head + b"".join([known[x] for x in pieces[1:]]))
-            except TypeError:
-                out.append(self._ids([text])[0])
-        return out
+
+
+#: The pieces into which byte-level tokenizers of this family cut a text before merging.
+PIECES = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
+
+
+def byte_level_encoding(definition: str):
+    """A fast encoder with exactly the ids of a byte-level tokenizer definition.
+
+    Such files write each byte as one visible character: printable bytes as
+    themselves, the others, in order, as the characters from 256 on.
+    """
+    import tiktoken
+
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    content = json.loads(definition)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = {bytes(map(byte.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte_level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -120,7 +95,7 @@ def _pack_task(definition: str, sizes: Sequence[int], end_id: int, schema: pa.Sc
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(definition)
+        encoding = byte_level_encoding(definition)
         task = TaskContext.get().partitionId()
         numbers = dict.fromkeys(sizes, 0)
         sequence = task << 32
@@ -167,7 +142,10 @@ def _pack_task(definition: str, sizes: Sequence[int], end_id: int, schema: pa.Sc
                 )
 
         for batch in text_slices(batches, "text", most=2 << 20):
-            found = [x + end for x in tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])]
+            found = [
+                encoding.encode_to_numpy(t or "", allowed_special="all").astype("<u4").tobytes() + end
+                for t in batch.column(1).to_pylist()
+            ]
             ids += batch.column(0).to_pylist()
             tokens += found
             lengths += [len(x) // 4 for x in found]
@@ -230,12 +208,13 @@ def pack_documents(
     pack = _pack_task(definition, tuple(sizes), end_id, to_arrow_schema(piece), buffer_tokens)
     rows.mapInArrow(pack, piece).write.option("compression", "zstd").parquet(stored)
     packed = spark.read.schema(piece).parquet(stored)
-    # One row per task and window size: sequences that earlier tasks made of that size.
+    # One row per task and window size, so small enough to broadcast: the
+    # sequences of that size that earlier tasks made.
     before = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     made = packed.groupBy("window", "task").agg((F.max("number") + 1).alias("made"))
     shifts = made.select("window", "task", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("earlier"))
     number = F.col("earlier") + F.col("number")
-    return packed.join(shifts, ["window", "task"]).select(
+    return packed.join(F.broadcast(shifts), ["window", "task"]).select(
         F.col("id").alias(id_column),
         "start",
         "length",

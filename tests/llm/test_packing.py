@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from marginkit.llm.packing import CachedTokenizer, pack_documents, packed_pieces
+from marginkit.llm.packing import byte_level_encoding, pack_documents, packed_pieces
 
 
 @pytest.fixture(scope="module")
@@ -19,14 +19,15 @@ def whole_ids(definition, texts):
     return [x.ids for x in Tokenizer.from_file(definition).encode_batch(texts, add_special_tokens=False)]
 
 
-def test_cached_pieces_give_the_tokenizers_own_ids(definition):
+def test_fast_encoding_gives_the_tokenizers_own_ids(definition):
     rng = random.Random(5)
     parts = ["a", "Word", " ", "  ", "\n", "\t", " \n", "don't", "42", "é", "中文", "<|endoftext|>", "!?", "\x1c", " ", "x" * 90]
     texts = ["", " ", "  lead", "trail ", "a  b", "a \n b", "tab\t x"] + [
         "".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(600)
     ]
-    tokenizer = CachedTokenizer(open(definition, encoding="utf-8").read(), most_bytes=20_000)
-    got = [np.frombuffer(b, "<u4").tolist() for lo in range(0, len(texts), 50) for b in tokenizer.encode(texts[lo : lo + 50])]
+    with open(definition, encoding="utf-8") as file:
+        encoding = byte_level_encoding(file.read())
+    got = [encoding.encode_to_numpy(t, allowed_special="all").tolist() for t in texts]
     assert got == whole_ids(definition, texts)
 
 
