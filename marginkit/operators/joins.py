@@ -1,6 +1,6 @@
 """Joins of the order fact to its dimensions.
 
-A dimension is broadcast only after a cheap bounded scan proves it small (at
+A dimension is broadcast only after its rows and bytes have been counted (at
 most ``max_rows`` rows and ``max_bytes`` of payload).  Otherwise the join is a
 shuffle join: keys holding a large share of a sample of the fact are split
 over several salts (their dimension rows are copied once per salt), so no
@@ -45,9 +45,8 @@ def fits_broadcast(
 ) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    The scan stops after ``max_rows + 1`` rows, so the check stays cheap on a
-    dimension far too large to broadcast.  The answer is remembered for the
-    same DataFrame object, so choosing a plan and building it check once.
+    Every task sends one partial count.  The answer is remembered for the same
+    DataFrame object, so choosing a plan and building it check once.
     """
     known = _CHECKED.setdefault(dim, {})
     if (max_rows, max_bytes) not in known:
@@ -56,11 +55,7 @@ def fits_broadcast(
 
 
 def _measure(dim: DataFrame, max_rows: int, max_bytes: int) -> bool:
-    row = (
-        dim.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(_payload_bytes(dim)).alias("bytes"))
-        .first()
-    )
+    row = dim.agg(F.count(F.lit(1)).alias("rows"), F.sum(_payload_bytes(dim)).alias("bytes")).first()
     return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
@@ -112,11 +107,12 @@ def join_dimension(
     """Equi-join ``fact.fact_key == dim.dim_key``; the columns keep their own names.
 
     Broadcast when the dimension is proven small; otherwise a shuffle join,
-    salted for the hot keys of the fact.
+    salted for the hot keys of the fact.  A stream can't be sampled for hot
+    keys, so it gets the plain shuffle join.
     """
     if fits_broadcast(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
-    hot = hot_keys(fact, fact_key)
+    hot = [] if fact.isStreaming else hot_keys(fact, fact_key)
     if hot and how in ("inner", "left"):
         return salted_join(fact, dim, fact_key, dim_key, hot, how=how)
     return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)

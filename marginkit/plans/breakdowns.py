@@ -21,7 +21,21 @@ AMOUNT = "decimal(30,6)"
 
 
 def _amount_sum(col: str):
-    return F.sum(F.col(col).cast(AMOUNT))
+    """Sum of amounts as a double: exact, except for amounts too large for ``AMOUNT``."""
+    exact = F.col(col).try_cast(AMOUNT)
+    large = F.sum(F.when(exact.isNull(), F.col(col)))
+    return F.coalesce(as_double(F.sum(exact)) + large, as_double(F.sum(exact)), large)
+
+
+def _with_void_line(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines, marked in ``_line``, and one unmarked row of nulls.
+
+    Grouping sets have no total row when there are no rows; the void line gives
+    them one, and ``_line`` keeps it out of every count.
+    """
+    marked = lines.select(*columns, F.lit(1).alias("_line"))
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in marked.schema]
+    return marked.unionByName(lines.sparkSession.range(1).select(nulls))
 
 
 def _count() -> F.Column:
@@ -119,7 +133,12 @@ def cumulative_profit_by_month(lines: DataFrame) -> DataFrame:
 
 def profit_rollup_year_category(lines: DataFrame) -> DataFrame:
     levels = F.when(F.grouping_id() == 0, "year_category").when(F.grouping_id() == 1, "year").otherwise("total")
-    out = with_year(lines).rollup("Year", "Category").agg(exact_sum("Profit").alias("Profit"), levels.alias("level"))
+    out = (
+        _with_void_line(with_year(lines), ["Year", "Category", "Profit"])
+        .rollup("Year", "Category")
+        .agg(exact_sum("Profit").alias("Profit"), levels.alias("level"), F.count("_line").alias("lines"))
+        .where("lines > 0 or level = 'total'")
+    )
     return out.select("level", "Year", "Category", as_double("Profit").alias("Profit"))
 
 
@@ -131,8 +150,11 @@ def profit_cube_segment_ship_mode(lines: DataFrame) -> DataFrame:
         .when(gid == 2, "mode")
         .otherwise("total")
     )
-    out = lines.cube("Segment", "ShipMode").agg(
-        _count().alias("lines"), exact_sum("Profit").alias("Profit"), levels.alias("level")
+    out = (
+        _with_void_line(lines, ["Segment", "ShipMode", "Profit"])
+        .cube("Segment", "ShipMode")
+        .agg(F.count("_line").alias("lines"), exact_sum("Profit").alias("Profit"), levels.alias("level"))
+        .where("lines > 0 or level = 'total'")
     )
     return out.select("level", "Segment", "ShipMode", "lines", as_double("Profit").alias("Profit"))
 

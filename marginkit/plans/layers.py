@@ -104,6 +104,13 @@ def raw_orders(order_records: DataFrame, strict: bool = False, keep=()) -> DataF
     return order_records.select(*clean_order_fields(order_records, strict), *keep)
 
 
+def require_clean_prices(order_records: DataFrame) -> None:
+    """Fail when a price is neither null nor a number, whichever columns are read later."""
+    bad = order_records.where(F.col("price").isNotNull() & clean_price("price").isNull()).select("price").first()
+    if bad:
+        raise ValueError(f"unparseable price: {bad.price}")
+
+
 def enriched_customers(raw_customers: DataFrame) -> DataFrame:
     """Customer dimension: the four attributes under tidy names, rows untouched."""
     require_columns(raw_customers, CUSTOMER_RENAMES, "customer input")
@@ -308,6 +315,8 @@ def load_enriched_orders(spark, base: str) -> DataFrame:
 def raw_orders_job(spark, base: str, strict: bool = False) -> DataFrame:
     """Clean the order lines and publish raw_orders, raw_customers and raw_products."""
     inputs = Inputs.load(spark, base)
+    if strict:
+        require_clean_prices(inputs.order_records)
     publish(inputs.customer_sheet, "raw_customers")
     publish(inputs.product_list, "raw_products")
     return publish(raw_orders(inputs.order_records, strict=strict), "raw_orders")

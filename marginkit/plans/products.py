@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.cleaning import as_double, exact_sum
+from marginkit.operators.components import connected_components
 from marginkit.operators.ordering import measure_order, top_k_per_group
 from marginkit.plans.layers import LAYERS_SQL, load_order_lines
-from marginkit.session import storage_root
 from marginkit.sources.tables import ORDER_RECORDS, PRODUCT_LIST, read_table
 
 
@@ -79,45 +79,18 @@ def product_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def product_co_purchase_components(lines: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def product_co_purchase_components(lines: DataFrame) -> DataFrame:
     """Connected components of products linked through shared orders.
 
-    Each round every order takes the smallest label of its products, every
-    product the smallest label of its orders, and then a label jumps to its own
-    label's label, which halves path lengths.  Rounds stop when no label
-    changes; labels are checkpointed each round so lineage stays short.
+    Linking each order's smallest product to its others connects the same
+    products as all its pairs do; equal links of many orders are one.
     """
-    spark = lines.sparkSession
-    storage_root(spark)
-    edges = baskets(lines).checkpoint()
-    labels = lines.select("ProductID").distinct().select("ProductID", F.col("ProductID").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        order_label = edges.join(labels, "ProductID").groupBy("OrderID").agg(F.min("label").alias("_order_label"))
-        candidate = edges.join(order_label, "OrderID").groupBy("ProductID").agg(
-            F.min("_order_label").alias("_candidate")
-        )
-        spread = labels.join(candidate, "ProductID", "left").select(
-            "ProductID", F.least("label", F.coalesce("_candidate", "label")).alias("label")
-        )
-        parent = spread.select(F.col("ProductID").alias("_parent"), F.col("label").alias("_grand"))
-        jumped = (
-            spread.join(parent, spread.label == parent._parent, "left")
-            .select("ProductID", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "ProductID")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(_count().alias("component_size"))
-    return labels.join(sizes, "label").select("ProductID", F.col("label").alias("component"), "component_size")
+    smallest = F.min("ProductID").over(Window.partitionBy("OrderID"))
+    links = baskets(lines).select("ProductID", smallest.alias("other")).distinct()
+    alone = lines.where(F.col("ProductID").isNotNull()).select("ProductID", F.col("ProductID").alias("other")).distinct()
+    labels = connected_components(links.union(alone), "ProductID", "other")
+    sizes = labels.groupBy("component").agg(_count().alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("ProductID"), "component", "component_size")
 
 
 def heavy_hitter_products(order_records: DataFrame, share: float = 0.01) -> DataFrame:

@@ -24,6 +24,7 @@ from marginkit.functions.cleaning import (
 )
 from marginkit.operators.joins import join_dimension
 from marginkit.plans.layers import LAYERS_SQL, load_order_lines
+from marginkit.session import fresh_location
 from marginkit.sources.tables import ORDER_RECORDS, Inputs, read_table
 
 # Exact sums of raw amounts with up to six decimals.
@@ -284,7 +285,10 @@ def duplicate_deliveries_job(spark, base):
 
 
 def cleaning_rejects_job(spark, base):
-    return cleaning_rejects(read_table(spark, base, ORDER_RECORDS))
+    """Write the rejected values to a quarantine table and return it."""
+    stored = fresh_location(spark, "cleaning-rejects")
+    cleaning_rejects(read_table(spark, base, ORDER_RECORDS)).write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def ship_delay_stats_job(spark, base):

@@ -1,17 +1,15 @@
 """Named relations: publish, read, drop and check the layers of a run.
 
 Layers are shared between jobs by name as session views.  ``layer_checks``
-turns the existence and row-count checks into one small result table, computed
-by a single Spark job over all names.
+turns the existence and row-count checks into one small result table; a layer
+that can't be read is reported like a missing one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 RAW_LAYERS = ["raw_orders", "raw_customers", "raw_products"]
 LAYERS = RAW_LAYERS + [
@@ -57,14 +55,14 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def _readable(spark: SparkSession, name: str) -> bool:
+def _rows(spark: SparkSession, name: str) -> int | None:
+    """How many rows the relation has; None when it is missing or can't be read."""
     if not view_exists(spark, name):
-        return False
+        return None
     try:
-        spark.table(name).schema
-    except AnalysisException:
-        return False
-    return True
+        return spark.table(name).count()
+    except PySparkException:
+        return None
 
 
 def layer_checks(spark: SparkSession, names=LAYERS + REPORTS, reports=REPORTS) -> DataFrame:
@@ -72,20 +70,10 @@ def layer_checks(spark: SparkSession, names=LAYERS + REPORTS, reports=REPORTS) -
 
     Layers pass when present, even if empty; reports must also have rows.
     """
-    parts = []
-    for name in names:
-        if _readable(spark, name):
-            counted = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-            parts.append(counted.select(F.lit(name).alias("name"), F.lit(True).alias("present"), "row_count"))
-        else:
-            parts.append(
-                spark.range(1).select(
-                    F.lit(name).alias("name"),
-                    F.lit(False).alias("present"),
-                    F.lit(None).cast("bigint").alias("row_count"),
-                )
-            )
-    checks = reduce(DataFrame.unionByName, parts)
+    counts = [(name, _rows(spark, name)) for name in names]
+    checks = spark.createDataFrame(
+        [(name, count is not None, count) for name, count in counts], "name string, present boolean, row_count bigint"
+    )
     needs_rows = F.col("name").isin(list(reports))
     return checks.withColumn(
         "passed",

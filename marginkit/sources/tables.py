@@ -16,44 +16,23 @@ CUSTOMER_SHEET = "customer_sheet"
 PRODUCT_LIST = "product_list"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    An input stored as one unsplittable file (a single Parquet row group) is
-    read by one task, which would then clean and join every row alone.  Large
-    inputs come in many partitions and pass through untouched, so this never
-    adds a shuffle at scale.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``.
-
-    ``spread`` spreads an input that arrives as one task over the cores (see
-    ``spread_small_scan``); it costs a round-robin shuffle, so it is opt-in.
-    """
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df) if spread else df
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
+    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw inputs of one run: order lines, the JSON feed and both dimensions."""
+    """The raw inputs of one run: order lines and both dimensions."""
 
     order_records: DataFrame
     customer_sheet: DataFrame
     product_list: DataFrame
-    order_feed: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str, with_feed: bool = False) -> "Inputs":
+    def load(cls, spark: SparkSession, base: str) -> "Inputs":
         return cls(
             order_records=read_table(spark, base, ORDER_RECORDS),
             customer_sheet=read_table(spark, base, CUSTOMER_SHEET),
             product_list=read_table(spark, base, PRODUCT_LIST),
-            order_feed=read_table(spark, base, ORDER_FEED) if with_feed else None,
         )
