@@ -7,6 +7,7 @@ that can't be read is reported like a missing one.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def _rows(spark: SparkSession, name: str) -> int | None:
         return None
     try:
         return spark.table(name).count()
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
         return None
 
 
