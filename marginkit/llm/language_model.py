@@ -26,8 +26,9 @@ from marginkit.llm.words import SPACED, mixed, split_words, text_slices
 from marginkit.session import fresh_location
 from marginkit.sources.tables import read_table
 
-END = np.uint64(0x454E44)
-KEY_BITS = 48
+END = np.uint64(0x454E44 << 8)
+#: Bits of a word's name in a dictionary, and of a word's or pair's in the filter.
+WORD_BITS, KEY_BITS = 56, 48
 #: Bits and probes per filter entry: one absent pair in fifty is taken for present.
 ENTRY_BITS, PROBES = 8, 5
 LEAST_PAIRS = 2
@@ -54,13 +55,30 @@ def _keys(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
     return mixed(pair) >> np.uint64(64 - KEY_BITS)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers with their bytes of one rank together, which compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(data) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
 def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, bytes of one rank together, which compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as the differences between them."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
+def _unpack(data) -> np.ndarray:
+    return np.cumsum(_numbers(data), dtype=np.uint64)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches one at a time; binary values stay where they are."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            values = {n: c[i] for n, c in zip(batch.schema.names, batch.columns, strict=True)}
+            yield {n: v.as_buffer() if pa.types.is_binary(v.type) else v for n, v in values.items()}
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +127,11 @@ def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, "text", most=16 << 20):
+        for batch in text_slices(batches, "text"):
             found = split_words(batch.column(1), SPACED)
             tokens = np.insert(found.hash, found.first[1:], END)
             first = found.first + np.arange(batch.num_rows + 1)
-            words, number = np.unique(tokens, return_inverse=True)
+            words, number = np.unique(tokens >> np.uint64(64 - WORD_BITS), return_inverse=True)
             known = np.repeat(~batch.column(2).to_numpy(zero_copy_only=False), np.diff(first))
             yield pa.record_batch(
                 {
@@ -121,9 +139,9 @@ def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
                     "ids": pa.ListArray.from_arrays([0, batch.num_rows], batch.column(0)),
                     "held_out": pa.ListArray.from_arrays([0, batch.num_rows], batch.column(2)),
                     "first": [first.astype("<i8").tobytes()],
-                    "words": [words.tobytes()],
-                    "seen": [np.bincount(number[known], minlength=len(words)).astype("<i4").tobytes()],
-                    "numbers": [number.astype("<i4").tobytes()],
+                    "words": [_pack(words)],
+                    "seen": [_planes(np.bincount(number[known], minlength=len(words)))],
+                    "numbers": [_planes(number)],
                     "n_tokens": pa.array([len(tokens)]),
                 }
             )
@@ -139,9 +157,9 @@ def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
     return spark.read.schema(schema).parquet(stored)
 
 
-def _edges(buckets: int) -> np.ndarray:
+def _edges(buckets: int, bits: int) -> np.ndarray:
     """Where each range of keys begins."""
-    return np.array([-(-(b << KEY_BITS) // buckets) for b in range(buckets)] + [1 << KEY_BITS], dtype=np.uint64)
+    return np.array([-(-(b << bits) // buckets) for b in range(buckets + 1)], dtype=np.uint64)
 
 
 def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -149,29 +167,27 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
 
     One more row per range has no block but the range's distinct words and tokens.
     """
-    edges = _edges(buckets)
-    top = np.uint64(64 - KEY_BITS)
+    edges = _edges(buckets, WORD_BITS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, seen = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["seen"], "<i4")
-                cut = np.searchsorted(words >> top, edges)
-                parts = [(b, words[i:j].tobytes(), seen[i:j].tobytes()) for b, (i, j) in enumerate(zip(cut, cut[1:])) if j > i]
-                yield pa.record_batch(
-                    {
-                        "block": pa.array([row["block"]] * len(parts), pa.int64()),
-                        "bucket": pa.array([p[0] for p in parts], pa.int32()),
-                        "words": pa.array([p[1] for p in parts], pa.binary()),
-                        "seen": pa.array([p[2] for p in parts], pa.binary()),
-                    }
-                )
+        for row in _rows(batches):
+            words, seen = _unpack(row["words"]), _numbers(row["seen"])
+            cut = np.searchsorted(words, edges)
+            parts = [(b, _pack(words[i:j]), _planes(seen[i:j])) for b, (i, j) in enumerate(zip(cut, cut[1:])) if j > i]
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(row["block"], len(parts)),
+                    "bucket": pa.array([p[0] for p in parts], pa.int32()),
+                    "words": pa.array([p[1] for p in parts], pa.binary()),
+                    "seen": pa.array([p[2] for p in parts], pa.binary()),
+                }
+            )
 
     def total(part: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w.as_buffer(), "<u8") for w in part.column("words")]
-        seen = [np.frombuffer(s.as_buffer(), "<i4").astype(np.int64) for s in part.column("seen")]
+        words = [_unpack(w.as_buffer()) for w in part.column("words")]
+        seen = [_numbers(s.as_buffer()).astype(np.int64) for s in part.column("seen")]
         every, count = _summed(words, seen)
-        totals = [count[np.searchsorted(every, w)].astype("<i8").tobytes() for w in words]
+        totals = [_planes(count[np.searchsorted(every, w)]) for w in words]
         return pa.table(
             {
                 "block": pa.array([*part.column("block").to_pylist(), None], pa.int64()),
@@ -188,13 +204,26 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _known_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each word with the one before it, and which belong to texts to learn from."""
-    words, number = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["numbers"], "<i4")
-    end = np.searchsorted(words, END)
-    before = np.concatenate(([end], number[:-1]))
-    known = np.repeat(~np.array(row["held_out"]), np.diff(np.frombuffer(row["first"], "<i8")))
-    return _keys(words[before], words[number]), known
+class Block(NamedTuple):
+    """Words of some texts as numbers into a dictionary; a text's first word follows an end."""
+
+    words: np.ndarray
+    number: np.ndarray
+    before: np.ndarray
+    first: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict) -> Block:
+        words, number = _unpack(row["words"]), _numbers(row["numbers"]).astype(np.int32)
+        end = np.searchsorted(words, END >> np.uint64(64 - WORD_BITS))
+        first = np.frombuffer(row["first"], "<i8")
+        known = ~row["held_out"].values.to_numpy(zero_copy_only=False)
+        return cls(words, number, np.append(np.int32(end), number[:-1]), first, np.repeat(known, np.diff(first)))
+
+    def pairs(self) -> np.ndarray:
+        """Key of each word with the one before it."""
+        return _keys(self.words[self.before], self.words[self.number])
 
 
 def fill_filter(blocks: DataFrame, buckets: int) -> Filter:
@@ -203,35 +232,36 @@ def fill_filter(blocks: DataFrame, buckets: int) -> Filter:
     Pairs seen fewer than ``LEAST_PAIRS`` times tell less than the words alone
     and are left to them.
     """
-    edges = _edges(buckets)
+    edges = _edges(buckets, KEY_BITS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, seen = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["seen"], "<i4")
-                own = _keys(words[seen > 0])
-                order = np.argsort(own)
-                pairs, known = _known_pairs(row)
-                grams = [(1, own[order], seen[seen > 0][order]), (2, *np.unique(pairs[known], return_counts=True))]
-                for size, keys, count in grams:
-                    cut = np.searchsorted(keys, edges)
-                    parts = [(b, i, j) for b, (i, j) in enumerate(zip(cut, cut[1:])) if j > i]
-                    yield pa.record_batch(
-                        {
-                            "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
-                            "size": pa.array([size] * len(parts), pa.int32()),
-                            "keys": pa.array([_pack(keys[i:j]) for _, i, j in parts], pa.binary()),
-                            "count": pa.array([count[i:j].astype("<i4").tobytes() for _, i, j in parts], pa.binary()),
-                        }
-                    )
+        for row in _rows(batches):
+            block, seen = Block.of(row), _numbers(row["seen"])
+            own = _keys(block.words[seen > 0])
+            order = np.argsort(own)
+            grams = [
+                (1, own[order], seen[seen > 0][order]),
+                (2, *np.unique(block.pairs()[block.known], return_counts=True)),
+            ]
+            for size, keys, count in grams:
+                cut = np.searchsorted(keys, edges)
+                parts = [(b, i, j) for b, (i, j) in enumerate(zip(cut, cut[1:])) if j > i]
+                yield pa.record_batch(
+                    {
+                        "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
+                        "size": pa.array([size] * len(parts), pa.int32()),
+                        "keys": pa.array([_pack(keys[i:j]) for _, i, j in parts], pa.binary()),
+                        "count": pa.array([_planes(count[i:j]) for _, i, j in parts], pa.binary()),
+                    }
+                )
 
     def fill(part: pa.Table) -> pa.Table:
         entered = []
         for size, least in ((1, 1), (2, LEAST_PAIRS)):
             own = part.filter(pa.array(part.column("size").to_numpy() == size))
             if own.num_rows:
-                counts = [np.frombuffer(c.as_buffer(), "<i4").astype(np.int64) for c in own.column("count")]
-                keys, count = _summed([_unpack(k.as_py()) for k in own.column("keys")], counts)
+                counts = [_numbers(c.as_buffer()).astype(np.int64) for c in own.column("count")]
+                keys, count = _summed([_unpack(k.as_buffer()) for k in own.column("keys")], counts)
                 entered.append((keys[count >= least], np.searchsorted(LEVELS, count[count >= least], "right")))
         total = sum(int(level.sum()) for _, level in entered)
         bits = np.zeros(8 * (total * ENTRY_BITS // 8 + 1), dtype=bool)
@@ -249,12 +279,11 @@ def fill_filter(blocks: DataFrame, buckets: int) -> Filter:
     return Filter(np.concatenate(data), np.concatenate(([0], np.cumsum([8 * len(d) for d in data]))))
 
 
-def _mixture(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """log10 probability of each word for every share of the word model."""
+def _mixed_scores(pair: np.ndarray, context: np.ndarray, word: np.ndarray, add_up) -> np.ndarray:
+    """Texts' summed log10 probabilities, one column for each share of the word model."""
     # After a word that was never seen, only the word model speaks.
     follows = np.where(context > 0, np.minimum(pair / np.maximum(context, 1), 1), word)
-    shares = np.array(MIXTURES)[:, None]
-    return np.log10(shares * word + (1 - shares) * follows)
+    return np.stack([add_up(np.log10(share * word + (1 - share) * follows)) for share in MIXTURES], axis=1)
 
 
 def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 4_000_000) -> DataFrame:
@@ -275,39 +304,41 @@ def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 4_000_000) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, space = sent.value, tokens + vocabulary + 1
-        for batch in batches:
-            for row in batch.to_pylist():
-                first, number = np.frombuffer(row["first"], "<i8"), np.frombuffer(row["numbers"], "<i4")
-                words = np.frombuffer(row["words"], "<u8")
-                exact = np.frombuffer(b"".join(t["totals"] for t in row["totals"]), "<i8")
-                doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-
-                def per_text(values: np.ndarray, doc=doc, texts=len(first) - 1) -> np.ndarray:
-                    return np.bincount(doc, weights=values, minlength=texts)
-
-                level = model.level(_keys(words))
-                word = MIDDLES[level]
-                before = np.concatenate(([np.searchsorted(words, END)], number[:-1]))
-                pairs, known = _known_pairs(row)
-                distinct, same = np.unique(pairs, return_inverse=True)
-                # A pair can't be known if one of its words isn't.
-                pair = MIDDLES[model.level(distinct)][same] * (level[before] > 0) * (level[number] > 0)
-                full = _mixture(pair, word[before], (word[number] + 1) / space)
-                own = known.astype(np.float64)
-                less = _mixture(
-                    np.maximum(pair - own, 0), np.maximum(word[before] - own, 0), (np.maximum(word[number] - own, 0) + 1) / space
-                )
-                yield pa.record_batch(
-                    {
-                        "id": batch.column("ids")[0].values if batch.num_rows == 1 else pa.array(row["ids"]),
-                        "held_out": pa.array(row["held_out"]),
-                        "n_tokens": pa.array(np.diff(first)),
-                        "n_known": pa.array(per_text(exact[number] > 0).astype(np.int64)),
-                        "base_score": pa.array(per_text((np.log10(exact + 1) - np.log10(space))[number])),
-                        "scores": pa.array(list(np.stack([per_text(x) for x in full], axis=1)), pa.list_(pa.float64())),
-                        "unseen": pa.array(list(np.stack([per_text(x * own) for x in less], axis=1)), pa.list_(pa.float64())),
-                    }
-                )
+        for row in _rows(batches):
+            block = Block.of(row)
+            exact = np.concatenate([_numbers(t["totals"].as_buffer()) for t in row["totals"]])
+            texts = len(block.first) - 1
+            doc = np.repeat(np.arange(texts), np.diff(block.first))
+
+            def add_up(values: np.ndarray, doc=doc, texts=texts) -> np.ndarray:
+                return np.bincount(doc, weights=values, minlength=texts)
+
+            count = MIDDLES[model.level(_keys(block.words))]
+            distinct, same = np.unique(block.pairs(), return_inverse=True)
+            # A pair can't be known if one of its words isn't.
+            context, word = count[block.before], count[block.number]
+            pair = MIDDLES[model.level(distinct)][same] * (context > 0) * (word > 0)
+            del distinct, same
+            full = _mixed_scores(pair, context, (word + 1) / space, add_up)
+            # The same without the text's own share in the counts, for the texts learned from.
+            own = block.known
+            less = _mixed_scores(
+                np.maximum(pair - own, 0),
+                np.maximum(context - own, 0),
+                (np.maximum(word - own, 0) + 1) / space,
+                lambda x, own=own, add_up=add_up: add_up(x * own),
+            )
+            yield pa.record_batch(
+                {
+                    "id": row["ids"].values,
+                    "held_out": row["held_out"].values,
+                    "n_tokens": pa.array(np.diff(block.first)),
+                    "n_known": pa.array(add_up(exact[block.number] > 0).astype(np.int64)),
+                    "base_score": pa.array(add_up((np.log10(exact + 1.0) - np.log10(space))[block.number])),
+                    "scores": pa.array(list(full), pa.list_(pa.float64())),
+                    "unseen": pa.array(list(less), pa.list_(pa.float64())),
+                }
+            )
 
     kind = blocks.schema["ids"].dataType.elementType.simpleString()
     schema = (
@@ -315,7 +346,7 @@ def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 4_000_000) -> DataF
         "unseen array<double>"
     )
     scored_at = fresh_location(spark, "text-scores")
-    blocks.join(totals, "block").mapInArrow(score, schema).write.parquet(scored_at)
+    blocks.drop("seen").join(totals, "block").mapInArrow(score, schema).write.parquet(scored_at)
     scored = spark.read.schema(schema).parquet(scored_at)
     likelihood = scored.agg(*[F.sum(F.col("unseen")[k]) for k in range(len(MIXTURES))]).first()
     best = max(range(len(MIXTURES)), key=lambda k: likelihood[k] or 0.0)
