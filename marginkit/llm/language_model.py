@@ -127,7 +127,7 @@ def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", most=4 << 20):
             found = split_words(batch.column(1), SPACED)
             tokens = np.insert(found.hash, found.first[1:], END)
             first = found.first + np.arange(batch.num_rows + 1)
@@ -286,7 +286,7 @@ def _mixed_scores(pair: np.ndarray, context: np.ndarray, word: np.ndarray, add_u
     return np.stack([add_up(np.log10(share * word + (1 - share) * follows)) for share in MIXTURES], axis=1)
 
 
-def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 4_000_000) -> DataFrame:
+def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 1_500_000) -> DataFrame:
     """Score every encoded document; see ``language_model_scores`` for the columns."""
     spark = blocks.sparkSession
     size = blocks.agg(F.sum("n_tokens")).first()[0] or 0
