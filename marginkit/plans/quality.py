@@ -9,7 +9,7 @@ a single pass (or a pass per input) of grouped aggregation over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.cleaning import (
@@ -23,7 +23,7 @@ from marginkit.functions.cleaning import (
     utc_day,
 )
 from marginkit.operators.joins import join_dimension
-from marginkit.plans.layers import LAYERS_SQL, load_order_lines
+from marginkit.plans.layers import LAYERS_SQL, date_sql, load_order_lines
 from marginkit.session import fresh_location
 from marginkit.sources.tables import ORDER_RECORDS, Inputs, read_table
 
@@ -271,6 +271,34 @@ def dimension_key_fanout_job(spark, base):
     return dimension_key_fanout(t.order_records, t.customer_sheet, t.product_list)
 
 
+def file_arrival_lag(order_records: DataFrame) -> DataFrame:
+    """Per load day, how far its newest order day lies back and the lateness allowance it needed.
+
+    ``allowance_days`` is the smallest watermark delay that would have kept all
+    of the day's rows, given the newest order day of all earlier loads; null for
+    the first load day.  Rows without an order day, or dated after their load,
+    say nothing about lateness and are left out.
+    """
+    days = order_records.select(
+        utc_day("loaded_at").alias("load_day"), parse_day_month_year("order_date").alias("order_day")
+    ).where("order_day <= load_day")
+    per_load = days.groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("order_day").alias("newest_order_day"), F.min("order_day").alias("oldest")
+    )
+    earlier = F.max("newest_order_day").over(Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1))
+    return per_load.withColumn("earlier", earlier).select(
+        "load_day",
+        "rows",
+        "newest_order_day",
+        F.datediff("load_day", "newest_order_day").alias("lag_days"),
+        F.when(F.col("earlier").isNotNull(), F.greatest(F.datediff("earlier", "oldest"), F.lit(0))).alias("allowance_days"),
+    )
+
+
+def file_arrival_lag_job(spark, base):
+    return file_arrival_lag(read_table(spark, base, ORDER_RECORDS))
+
+
 def late_arrivals_job(spark, base):
     return late_arrivals(read_table(spark, base, ORDER_RECORDS))
 
@@ -434,3 +462,18 @@ ORDER_SIZE_DISTRIBUTION_SQL = """
 SELECT CAST(size AS INTEGER) AS size, count(*) AS orders
 FROM (SELECT order_id, count(DISTINCT row_id) AS size FROM order_records GROUP BY 1) GROUP BY 1
 """
+
+FILE_ARRIVAL_LAG_SQL = f"""
+WITH days AS (
+  SELECT CAST(loaded_at AS DATE) AS load_day, {date_sql('order_date')} AS order_day FROM order_records
+), loads AS (
+  SELECT load_day, count(*) AS rows, max(order_day) AS newest_order_day, min(order_day) AS oldest
+  FROM days WHERE order_day <= load_day GROUP BY load_day
+), known AS (
+  SELECT *, max(newest_order_day) OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM loads
+)
+SELECT load_day, rows, newest_order_day, CAST(load_day - newest_order_day AS INTEGER) AS lag_days,
+       CASE WHEN earlier IS NOT NULL THEN CAST(greatest(earlier - oldest, 0) AS INTEGER) END AS allowance_days
+FROM known
+"""
