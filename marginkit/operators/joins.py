@@ -82,10 +82,11 @@ def salted_join(
 
     A fact row of a hot key takes a salt from a hash of its own values
     (deterministic, so a retried task sends rows where the first attempt did);
-    the dimension rows of hot keys are copied once per salt, all other rows use
-    salt 0.  Each fact row still meets every matching dimension row exactly once.
+    the dimension rows of hot keys are copied once per salt, all other rows
+    use salt 0.  Rows without a key match nothing and are spread as well.  Each
+    fact row still meets every matching dimension row exactly once.
     """
-    is_hot = F.col(fact_key).isin(hot)
+    is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     salted_fact = fact.withColumn(
         SALT, F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
     )
@@ -113,6 +114,6 @@ def join_dimension(
     if fits_broadcast(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     hot = [] if fact.isStreaming else hot_keys(fact, fact_key)
-    if hot and how in ("inner", "left"):
+    if how == "left" or (hot and how == "inner"):
         return salted_join(fact, dim, fact_key, dim_key, hot, how=how)
     return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)

@@ -106,3 +106,22 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     forced = join_dimension(fact, dim, "key", "dkey", max_rows=1)
     assert forced.count() == fact.join(dim, F.col("key") == F.col("dkey")).count()
+
+
+def test_left_join_spreads_rows_without_a_key(spark):
+    from marginkit.operators.joins import join_dimension
+
+    fact = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, "a").alias("key"))
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "dkey string, v int")
+    joined = join_dimension(fact, dim, "key", "dkey", how="left", max_rows=0)
+    assert joined.count() == 4000 and joined.where("v = 1").count() == 1000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plain = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = join_dimension(fact, dim, "key", "dkey", how="left", max_rows=0)
+        tasks = joined.where("key is null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", plain)
+    assert len(tasks) > 2
