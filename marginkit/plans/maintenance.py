@@ -3,14 +3,16 @@ and an incrementally merged profit aggregate.
 
 Winners are picked with ``max``/``min`` over a struct whose leading fields are
 the ordering keys, a plain grouped aggregation with map-side partial
-aggregation, so no group is sorted or collected in one task.  Merges are
-associative and idempotent, so a batch of files or days merged at once equals
-merging them one by one, and the versioned table's log makes a rerun of a
-merged batch a no-op.
+aggregation, so no group is sorted or collected in one task.  Stored tables
+keep one partition per workbook or load day: a run reads and writes only what
+is new, and merging a file or day again replaces its partition.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from marginkit.plans.layers import (
     raw_orders,
     with_year,
 )
-from marginkit.session import fresh_location, storage_root
+from marginkit.session import fresh_location
+from marginkit.sources.partitioned import PartitionedTable, is_one_of
 from marginkit.sources.tables import CUSTOMER_SHEET, ORDER_RECORDS, Inputs, read_table
-from marginkit.sources.versioned import VersionedTable
 
 ORDER_RECORD_COLUMNS = [
     "row_id",
@@ -45,6 +47,13 @@ ORDER_RECORD_COLUMNS = [
 ]
 CUSTOMER_ATTRIBUTES = ["customer_name", "country", "segment"]
 EXPORT_ORDER = ["exported_at", "sheet_file", "sheet_row"]
+CUSTOMER_ROWS = (
+    "customer_id string, customer_name string, country string, segment string, "
+    "exported_at timestamp, sheet_row int, sheet_file string"
+)
+DAY_TOTALS = (
+    "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2), load_day date"
+)
 
 
 def order_dedup(order_records: DataFrame) -> DataFrame:
@@ -62,24 +71,26 @@ def latest_customers(rows: DataFrame) -> DataFrame:
     return picked.select("customer_id", *[F.col(f"_latest.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES + EXPORT_ORDER])
 
 
-def upsert_customers(table: VersionedTable, export: DataFrame, files) -> DataFrame:
-    """Merge the rows of ``files`` from ``export`` into the stored customer table.
+def customer_table(spark: SparkSession, location: str) -> PartitionedTable:
+    """Customer rows as exported, one partition for each workbook."""
+    return PartitionedTable(spark, location, CUSTOMER_ROWS, "sheet_file")
+
+
+def merge_customer_files(table: PartitionedTable, export: DataFrame, files: list | None = None) -> DataFrame:
+    """Store the rows of workbooks not stored yet, and return all stored rows.
 
-    Files already merged are skipped, so rerunning a merged file changes nothing.
+    Workbooks named in ``files`` are stored again, in place of their old rows.
     """
-    pending = sorted(set(files) - table.merged(files))
-    current = table.current()
-    if not pending:
-        return current
-    incoming = export.where(F.col("sheet_file").isin(pending)).select(
-        "customer_id", *CUSTOMER_ATTRIBUTES, *EXPORT_ORDER
-    )
-    merged = incoming if current is None else current.unionByName(incoming)
-    return table.commit(latest_customers(merged), pending)
+    pending = table.missing(export) if files is None else files
+    if pending:
+        rows = export.where(is_one_of("sheet_file", pending))
+        table.replace(rows.select("customer_id", *CUSTOMER_ATTRIBUTES, *EXPORT_ORDER))
+    return table.rows()
 
 
-def current_customers(stored: DataFrame) -> DataFrame:
-    return stored.select(
+def current_customers(rows: DataFrame) -> DataFrame:
+    """One row per customer id, from its latest export."""
+    return latest_customers(rows).select(
         F.col("customer_id").alias("CustomerID"),
         F.col("customer_name").alias("CustomerName"),
         F.col("country").alias("Country"),
@@ -114,110 +125,62 @@ def customer_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def update_customer_history(rows_table: VersionedTable, history_table: VersionedTable, export: DataFrame, files):
-    """Add the rows of ``files`` and rebuild the versions of the customers they touch.
-
-    Source rows are committed first, then the history, both under the file
-    names; after a stop between the two commits, a rerun rebuilds the history
-    from the stored rows without adding them twice.
-    """
-    pending = sorted(set(files) - history_table.merged(files))
-    if not pending:
-        return history_table.current()
-    columns = ["customer_id", *CUSTOMER_ATTRIBUTES, *EXPORT_ORDER]
-    incoming = export.where(F.col("sheet_file").isin(pending) & F.col("customer_id").isNotNull()).select(*columns)
-    unstored = sorted(set(pending) - rows_table.merged(pending))
-    stored_rows = rows_table.current()
-    if unstored:
-        new_rows = incoming.where(F.col("sheet_file").isin(unstored))
-        stored_rows = rows_table.commit(
-            new_rows if stored_rows is None else stored_rows.unionByName(new_rows), unstored
-        )
-    touched = incoming.select(F.col("customer_id").alias("CustomerID")).distinct()
-    rebuilt = customer_versions(stored_rows.join(touched, stored_rows.customer_id == touched.CustomerID, "left_semi"))
-    history = history_table.current()
-    kept = history.join(touched, "CustomerID", "left_anti") if history is not None else None
-    return history_table.commit(rebuilt if kept is None else kept.unionByName(rebuilt), pending)
-
-
-def _profit_lines(inputs: Inputs) -> DataFrame:
-    return order_lines(
+def daily_profit_partials(inputs: Inputs) -> DataFrame:
+    """Exact profit per UTC load day and aggregate group: each day's contribution."""
+    lines = order_lines(
         raw_orders(inputs.order_records, keep=["loaded_at"]),
         enriched_customers(inputs.customer_sheet),
         enriched_products(inputs.product_list),
-    ).withColumn("_load_day", utc_day("loaded_at"))
-
-
-def daily_profit_partials(lines: DataFrame) -> DataFrame:
-    """Exact profit per UTC load day and aggregate group: each day's contribution.
-
-    One pass over the lines; merging a day then only touches its partial
-    totals, never the raw lines again.
-    """
+    )
     return (
         with_year(lines)
-        .groupBy("_load_day", *AGGREGATE_KEYS)
+        .groupBy(*AGGREGATE_KEYS, utc_day("loaded_at").alias("load_day"))
         .agg(exact_sum("Profit").cast("decimal(38,2)").alias("TotalProfit"))
     )
 
 
-def merge_profit_days(table: VersionedTable, partials: DataFrame, days) -> DataFrame:
-    """Merge the partial totals of the UTC load ``days`` into the stored aggregate.
+def profit_table(spark: SparkSession, location: str) -> PartitionedTable:
+    """Profit totals, one partition for each load day."""
+    return PartitionedTable(spark, location, DAY_TOTALS, "load_day")
+
+
+def merge_profit_days(table: PartitionedTable, inputs: Inputs, days: list | None = None) -> DataFrame:
+    """Store the totals of load days not stored yet, and return the aggregate of all stored days.
 
-    Sums are associative, so merging a set of days at once equals merging them
-    day by day; days already merged are skipped.  A group whose every profit
-    so far is null keeps a null total.
+    Days named in ``days`` are computed again, in place of their old totals.  A
+    group whose every profit so far is null keeps a null total.
     """
-    keys = {d.isoformat(): d for d in days}
-    pending = sorted(set(keys) - table.merged(keys))
-    current = table.current()
-    if not pending:
-        return current
-    added = partials.where(F.col("_load_day").isin([keys[k] for k in pending])).drop("_load_day")
-    merged = added if current is None else current.unionByName(added)
-    totals = merged.groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
-    return table.commit(totals, pending)
+    orders = inputs.order_records.withColumn("load_day", utc_day("loaded_at"))
+    pending = table.missing(orders) if days is None else days
+    if pending:
+        new = orders.where(is_one_of("load_day", pending))
+        if None not in pending:
+            # Lets the scan skip older files; a day's slack covers any session time zone.
+            new = new.where(F.col("loaded_at") >= F.lit(min(pending) - dt.timedelta(days=1)))
+        table.replace(daily_profit_partials(replace(inputs, order_records=new)))
+    return table.rows().groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
 
 
 def order_dedup_job(spark: SparkSession, base: str) -> DataFrame:
     return order_dedup(read_table(spark, base, ORDER_RECORDS))
 
 
-def _files_in_export_order(sheet: DataFrame) -> list[str]:
-    """Sheet files ordered by their earliest export (one small row per file)."""
-    firsts = sheet.groupBy("sheet_file").agg(F.min("exported_at").alias("first")).orderBy("first", "sheet_file")
-    return [row["sheet_file"] for row in firsts.collect()]
-
-
-def customer_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every customer export into a fresh stored table, then return it."""
-    sheet = read_table(spark, base, CUSTOMER_SHEET)
-    table = VersionedTable(spark, fresh_location(spark, "customers"))
-    return current_customers(upsert_customers(table, sheet, _files_in_export_order(sheet)))
-
-
-def customer_history_job(spark: SparkSession, base: str) -> DataFrame:
-    sheet = read_table(spark, base, CUSTOMER_SHEET)
-    root = fresh_location(spark, "customer-history")
-    rows_table, history_table = VersionedTable(spark, f"{root}/rows"), VersionedTable(spark, f"{root}/history")
-    return update_customer_history(rows_table, history_table, sheet, _files_in_export_order(sheet))
-
-
-def profit_aggregate_merge_job(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all load days into a fresh stored aggregate, one load year per batch."""
-    storage_root(spark)
-    partials = daily_profit_partials(_profit_lines(Inputs.load(spark, base))).checkpoint()
-    days = [
-        row["_load_day"]
-        for row in partials.select("_load_day").distinct().orderBy("_load_day").collect()
-    ]
-    table = VersionedTable(spark, fresh_location(spark, "profit-aggregate"))
-    stored = None
-    for year in sorted({d.year for d in days}):
-        stored = merge_profit_days(table, partials, [d for d in days if d.year == year])
-    if stored is None:
-        stored = spark.createDataFrame([], "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2)")
-    return stored.withColumn("TotalProfit", as_double("TotalProfit"))
+def customer_upsert_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Merge new customer workbooks into the table at ``location`` (default: a new one); the latest row of each."""
+    table = customer_table(spark, location or fresh_location(spark, "customers"))
+    return current_customers(merge_customer_files(table, read_table(spark, base, CUSTOMER_SHEET)))
+
+
+def customer_history_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Merge new customer workbooks as above; every version of each customer."""
+    table = customer_table(spark, location or fresh_location(spark, "customers"))
+    return customer_versions(merge_customer_files(table, read_table(spark, base, CUSTOMER_SHEET)))
+
+
+def profit_aggregate_merge_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Merge new load days into the table at ``location`` (default: a new one); the profit aggregate."""
+    table = profit_table(spark, location or fresh_location(spark, "profit-aggregate"))
+    return merge_profit_days(table, Inputs.load(spark, base)).withColumn("TotalProfit", as_double("TotalProfit"))
 
 
 # Reference SQL (DuckDB).

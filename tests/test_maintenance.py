@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marginkit.plans import layers, maintenance
-from marginkit.sources.versioned import VersionedTable
+from marginkit.sources.tables import Inputs
 from tests.golden import golden_tables
 from tests.helpers import CUSTOMER_SHEET_SCHEMA, ORDER_RECORDS_SCHEMA, norm
 
@@ -32,33 +32,34 @@ def _sorted(df):
     return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
-def test_customer_upsert_file_by_file_equals_all_at_once(spark, tmp_path):
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_customer_files_one_by_one_equal_all_at_once(spark, tmp_path):
     sheet = spark.createDataFrame(SHEET, CUSTOMER_SHEET_SCHEMA)
-    one_by_one = VersionedTable(spark, str(tmp_path / "a"))
-    for name in FILES:
-        maintenance.upsert_customers(one_by_one, sheet, [name])
-    maintenance.upsert_customers(one_by_one, sheet, ["feb.xlsx"])  # rerun of a merged file
-    at_once = VersionedTable(spark, str(tmp_path / "b"))
-    maintenance.upsert_customers(at_once, sheet, FILES)
-    a = maintenance.current_customers(one_by_one.current())
-    b = maintenance.current_customers(at_once.current())
-    assert _sorted(a) == _sorted(b)
-    current = {r["CustomerID"]: r for r in a.collect()}
+    one_by_one = maintenance.customer_table(spark, str(tmp_path / "a"))
+    for n in (1, 2, 3):
+        so_far = sheet.where(F.col("sheet_file").isin(FILES[:n]))
+        stored = maintenance.merge_customer_files(one_by_one, so_far)
+        assert _sorted(maintenance.current_customers(stored)) == _sorted(maintenance.current_customers(so_far))
+        assert _sorted(maintenance.customer_versions(stored)) == _sorted(maintenance.customer_versions(so_far))
+    current = {r["CustomerID"]: r for r in maintenance.current_customers(stored).collect()}
     assert set(current) == {"C1", "C2", "C3"}
     assert current["C1"]["Country"] == "France" and current["C2"]["Segment"] is None
+    written = _files(tmp_path)
+    maintenance.merge_customer_files(one_by_one, sheet)
+    assert _files(tmp_path) == written  # nothing new, nothing written
+    again = maintenance.merge_customer_files(one_by_one, sheet, ["feb.xlsx"])
+    assert again.count() == len(SHEET)
 
 
-def test_customer_history_versions(spark, tmp_path):
+def test_customer_history_versions(spark):
     sheet = spark.createDataFrame(SHEET, CUSTOMER_SHEET_SCHEMA)
-    batch = {(r["CustomerID"], r["valid_from"]): r for r in maintenance.customer_versions(sheet).collect()}
-    c1 = sorted((k[1], r["Country"], r["is_current"]) for k, r in batch.items() if k[0] == "C1")
+    versions = {(r["CustomerID"], r["valid_from"]): r for r in maintenance.customer_versions(sheet).collect()}
+    c1 = sorted((k[1], r["Country"], r["is_current"]) for k, r in versions.items() if k[0] == "C1")
     assert [(c, cur) for _, c, cur in c1] == [("France", False), ("Kenya", False), ("France", True)]
-    assert len([k for k in batch if k[0] == "C2"]) == 1
-    rows, history = VersionedTable(spark, str(tmp_path / "rows")), VersionedTable(spark, str(tmp_path / "hist"))
-    for name in FILES:
-        maintenance.update_customer_history(rows, history, sheet, [name])
-    maintenance.update_customer_history(rows, history, sheet, ["jan.xlsx"])
-    assert _sorted(history.current()) == _sorted(maintenance.customer_versions(sheet))
+    assert len([k for k in versions if k[0] == "C2"]) == 1
 
 
 def test_order_dedup_keeps_first_load_and_is_idempotent(spark):
@@ -75,16 +76,22 @@ def test_order_dedup_keeps_first_load_and_is_idempotent(spark):
     assert _sorted(maintenance.order_dedup(once)) == _sorted(once)
 
 
-def test_profit_merge_day_by_day_equals_batch(spark, tmp_path):
+def test_profit_merged_day_by_day_equals_the_batch_result_after_each_day(spark, tmp_path):
     orders, customers, products = golden_tables(spark)
-    days = F.when(F.col("row_id") % 3 == 0, F.lit(_t(1))).when(F.col("row_id") % 3 == 1, F.lit(_t(2))).otherwise(F.lit(_t(3)))
-    orders = orders.withColumn("loaded_at", days)
-    lines = maintenance._profit_lines(layers.Inputs(orders, customers, products))
-    partials = maintenance.daily_profit_partials(lines)
-    table = VersionedTable(spark, str(tmp_path / "agg"))
-    for day in (1, 2, 3, 2):
-        stored = maintenance.merge_profit_days(table, partials, [_t(day).date()])
-    expected = layers.profit_aggregate(
-        layers.enriched_orders(layers.raw_orders(orders), layers.enriched_customers(customers), layers.enriched_products(products))
-    )
-    assert _sorted(stored) == _sorted(expected)
+    day = F.when(F.col("row_id") % 3 == 0, F.lit(_t(1))).when(F.col("row_id") % 3 == 1, F.lit(_t(2)))
+    orders = orders.withColumn("loaded_at", day)  # the others have no load time
+    table = maintenance.profit_table(spark, str(tmp_path))
+    for loaded in (F.col("loaded_at") == F.lit(_t(1)), F.col("loaded_at").isNotNull(), F.lit(True)):
+        so_far = orders.where(loaded)
+        stored = maintenance.merge_profit_days(table, Inputs(so_far, customers, products))
+        expected = layers.profit_aggregate(
+            layers.enriched_orders(
+                layers.raw_orders(so_far), layers.enriched_customers(customers), layers.enriched_products(products)
+            )
+        )
+        assert _sorted(stored) == _sorted(expected)
+    written = _files(tmp_path)
+    everything = Inputs(orders, customers, products)
+    assert _sorted(maintenance.merge_profit_days(table, everything)) == _sorted(expected)
+    assert _files(tmp_path) == written
+    assert _sorted(maintenance.merge_profit_days(table, everything, [_t(2).date()])) == _sorted(expected)
