@@ -28,11 +28,14 @@ from marginkit.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Starting only where a number begins keeps long runs of digits cheap.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 FEATURES = 1 << 13
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _TELLING = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 Span = tuple[str, int, int]
@@ -48,17 +51,35 @@ def plausible(kind: str, text: str) -> bool:
     """Whether a match can be what its pattern stands for."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        parts = [p.lstrip("0") for p in text.split(".")]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def _email_spans(text: str) -> Iterator[Span]:
+    """Matches of the e-mail pattern, found from each ``@`` outwards.
+
+    Long runs of letters, such as encoded images, would take the pattern itself
+    time in proportion to the square of their length.
+    """
+    end, at = 0, text.find("@")
+    while at >= 0:
+        domain, start = _DOMAIN.match(text, at + 1), at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        if domain and start < at:
+            end = domain.end()
+            yield "email", start, end
+        at = text.find("@", at + 1)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """All pattern matches, by kind and then by place; kinds may overlap each other."""
-    found = []
-    for kind in KINDS:
-        if {"email": "@", "phone": "+"}.get(kind, "") in text:
+    found = list(_email_spans(text))
+    for kind in KINDS[1:]:
+        if kind != "phone" or "+" in text:
             found += [
                 (kind, m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if plausible(kind, m.group())
             ]

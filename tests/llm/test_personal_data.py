@@ -1,9 +1,11 @@
 import itertools
+import random
+import re
 
 import numpy as np
 
 from marginkit.llm.personal_data import (
-    Field, Stretch, find_spans, label_sample, mask_personal_data, pattern_spans, personal_data, train_field,
+    PATTERNS, Field, Stretch, find_spans, label_sample, mask_personal_data, pattern_spans, personal_data, train_field,
 )
 
 # Made-up contacts; the card numbers are test numbers.
@@ -55,3 +57,21 @@ def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert train_field(label_sample(none)) is None
     assert personal_data(none, None).count() == mask_personal_data(none, None).count() == 0
+
+
+def test_addresses_are_the_leftmost_matches_of_their_patterns():
+    # Made-up texts of the characters that matter.
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choices("ab1@@.._- 2", k=draw.randint(1, 24)))
+        wanted = [("email", m.start(), m.end()) for m in PATTERNS["email"].finditer(text)]
+        numbers = re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+        wanted += [("ip", m.start(), m.end()) for m in numbers if all(int(p) <= 255 for p in m.group().split("."))]
+        assert [s for s in pattern_spans(text) if s[0] in ("email", "ip")] == wanted
+
+
+def test_long_runs_without_spaces_are_read_in_one_go():
+    text = "a" * 3_000_000 + " " + "7" * 3_000_000 + " x@example.org " + "0" * 5000 + "1.2.3.4"
+    found = pattern_spans(text)
+    assert [text[a:b] for kind, a, b in found if kind == "email"] == ["x@example.org"]
+    assert sum(kind == "ip" for kind, _, _ in found) == 1
