@@ -272,13 +272,11 @@ def search_index(
     if portions > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        together = lambda name: F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
         found = found.groupBy("segment", "row").agg(
             F.first("id").alias("id"),
             F.first("n_words").alias("n_words"),
             _merged_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-            together("items"),
-            together("near_items"),
+            *[F.array_distinct(F.flatten(F.collect_list(n))).alias(n) for n in ("items", "near_items")],
         )
     return found.select(F.col("id").alias(id_column), "n_words", "spans", "items", "near_items")
 

@@ -3,7 +3,10 @@
 The filter stores counts on a logarithmic scale: a word or word pair seen often
 enough for level k is entered k times, once for each level, and its count is
 read back by asking for level after level until one is missing.  Levels take a
-few bits per entry, so the model of a large corpus fits into every worker.
+few bits per entry, so the model of a sizeable corpus fits into every worker.
+The filter is stored in ranges of hashes.  It is broadcast if its measured size
+allows; a larger one stays where it is and the texts' words and pairs are sent
+to the ranges instead, which gives the same levels.
 
 The corpus is encoded once into blocks: a sorted dictionary of word hashes and
 one number per word.  Counting, filling the filter and scoring all read these
@@ -13,7 +16,7 @@ and range of hashes, and give the plain baseline score beside the model's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -96,6 +99,12 @@ class Filter(NamedTuple):
     bits: np.ndarray
     begin: np.ndarray
 
+    @classmethod
+    def of(cls, parts: pa.Table, buckets: Iterable[int]) -> Filter:
+        own = dict(zip(parts.column("bucket").to_pylist(), parts.column("bits"), strict=True))
+        data = [np.frombuffer(own[b].as_buffer() if b in own else b"", np.uint8) for b in buckets]
+        return cls(np.concatenate(data), np.concatenate(([0], np.cumsum([8 * len(d) for d in data]))))
+
     def level(self, keys: np.ndarray) -> np.ndarray:
         """How many levels in a row the filter holds of each key."""
         bucket = (keys * np.uint64(len(self.begin) - 1) >> np.uint64(KEY_BITS)).astype(np.int64)
@@ -225,9 +234,14 @@ class Block(NamedTuple):
         """Key of each word with the one before it."""
         return _keys(self.words[self.before], self.words[self.number])
 
+    def distinct_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All keys once, in order, and where those of the dictionary and of each pair stand."""
+        keys, at = np.unique(np.concatenate([_keys(self.words), self.pairs()]), return_inverse=True)
+        return keys, at[: len(self.words)], at[len(self.words) :]
+
 
-def fill_filter(blocks: DataFrame, buckets: int) -> Filter:
-    """Count words and pairs over the corpus and enter them; each range of keys fills its own part.
+def fill_filter(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Count words and pairs over the corpus and enter them; each range of keys stores its own part.
 
     Pairs seen fewer than ``LEAST_PAIRS`` times tell less than the words alone
     and are left to them.
@@ -273,10 +287,38 @@ def fill_filter(blocks: DataFrame, buckets: int) -> Filter:
         return pa.table({"bucket": pa.array([part.column("bucket")[0].as_py()], pa.int32()), "bits": [packed]})
 
     dealt = blocks.mapInArrow(deal, "bucket int, size int, keys binary, count binary")
-    filled = dealt.groupBy("bucket").applyInArrow(fill, "bucket int, bits binary").toArrow()
-    parts = dict(zip(filled.column("bucket").to_pylist(), filled.column("bits"), strict=True))
-    data = [np.frombuffer(parts[b].as_buffer(), np.uint8) if b in parts else np.zeros(0, np.uint8) for b in range(buckets)]
-    return Filter(np.concatenate(data), np.concatenate(([0], np.cumsum([8 * len(d) for d in data]))))
+    stored = fresh_location(blocks.sparkSession, "count-filter")
+    dealt.groupBy("bucket").applyInArrow(fill, "bucket int, bits binary").write.parquet(stored)
+    return blocks.sparkSession.read.schema("bucket int, bits binary").parquet(stored)
+
+
+def ask_filter(blocks: DataFrame, parts: DataFrame, buckets: int) -> DataFrame:
+    """Levels of every block's distinct keys, looked up where each range of the filter lies."""
+    edges = _edges(buckets, KEY_BITS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, _, _ = Block.of(row).distinct_keys()
+            cut = np.searchsorted(keys, edges)
+            asked = [(b, _pack(keys[i:j])) for b, (i, j) in enumerate(zip(cut, cut[1:])) if j > i]
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(row["block"], len(asked)),
+                    "bucket": pa.array([b for b, _ in asked], pa.int32()),
+                    "keys": pa.array([k for _, k in asked], pa.binary()),
+                }
+            )
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        own = Filter.of(part, part.column("bucket").to_pylist() or [0])
+        levels = [own.level(_unpack(k.as_buffer())).astype(np.uint8).tobytes() for k in asked.column("keys")]
+        return pa.table(
+            {"block": asked.column("block"), "bucket": asked.column("bucket"), "levels": pa.array(levels, pa.binary())}
+        )
+
+    asked = blocks.mapInArrow(deal, "block long, bucket int, keys binary").groupBy("bucket")
+    answered = asked.cogroup(parts.groupBy("bucket")).applyInArrow(answer, "block long, bucket int, levels binary")
+    return answered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "levels"))).alias("levels"))
 
 
 def _mixed_scores(pair: np.ndarray, context: np.ndarray, word: np.ndarray, add_up) -> np.ndarray:
@@ -286,8 +328,13 @@ def _mixed_scores(pair: np.ndarray, context: np.ndarray, word: np.ndarray, add_u
     return np.stack([add_up(np.log10(share * word + (1 - share) * follows)) for share in MIXTURES], axis=1)
 
 
-def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 1_500_000) -> DataFrame:
-    """Score every encoded document; see ``language_model_scores`` for the columns."""
+def score_corpus(
+    blocks: DataFrame, tokens_per_bucket: int = 1_500_000, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
+    """Score every encoded document; see ``language_model_scores`` for the columns.
+
+    A filter of more than ``broadcast_bytes`` is not broadcast but asked range by range.
+    """
     spark = blocks.sparkSession
     size = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = -(-size // tokens_per_bucket) or 1
@@ -297,13 +344,15 @@ def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 1_500_000) -> DataF
     vocabulary, tokens = counted.agg(
         F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))
     ).first()
-    sent = spark.sparkContext.broadcast(fill_filter(blocks, buckets))
+    parts = fill_filter(blocks, buckets)
+    small = (parts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= broadcast_bytes
+    sent = spark.sparkContext.broadcast(Filter.of(parts.toArrow(), range(buckets))) if small else None
     totals = counted.where("block is not null").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "totals"))).alias("totals")
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, space = sent.value, tokens + vocabulary + 1
+        space = tokens + vocabulary + 1
         for row in _rows(batches):
             block = Block.of(row)
             exact = np.concatenate([_numbers(t["totals"].as_buffer()) for t in row["totals"]])
@@ -313,12 +362,16 @@ def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 1_500_000) -> DataF
             def add_up(values: np.ndarray, doc=doc, texts=texts) -> np.ndarray:
                 return np.bincount(doc, weights=values, minlength=texts)
 
-            count = MIDDLES[model.level(_keys(block.words))]
-            distinct, same = np.unique(block.pairs(), return_inverse=True)
+            keys, of_word, of_pair = block.distinct_keys()
+            if sent:
+                level = sent.value.level(keys)
+            else:
+                level = np.concatenate([np.frombuffer(x["levels"].as_buffer(), np.uint8) for x in row["levels"]])
+            count = MIDDLES[level[of_word]]
             # A pair can't be known if one of its words isn't.
             context, word = count[block.before], count[block.number]
-            pair = MIDDLES[model.level(distinct)][same] * (context > 0) * (word > 0)
-            del distinct, same
+            pair = MIDDLES[level[of_pair]] * (context > 0) * (word > 0)
+            del keys, level, of_pair
             full = _mixed_scores(pair, context, (word + 1) / space, add_up)
             # The same without the text's own share in the counts, for the texts learned from.
             own = block.known
@@ -346,7 +399,10 @@ def score_corpus(blocks: DataFrame, tokens_per_bucket: int = 1_500_000) -> DataF
         "unseen array<double>"
     )
     scored_at = fresh_location(spark, "text-scores")
-    blocks.drop("seen").join(totals, "block").mapInArrow(score, schema).write.parquet(scored_at)
+    known = blocks.drop("seen").join(totals, "block")
+    if not small:
+        known = known.join(ask_filter(blocks, parts, buckets), "block")
+    known.mapInArrow(score, schema).write.parquet(scored_at)
     scored = spark.read.schema(schema).parquet(scored_at)
     likelihood = scored.agg(*[F.sum(F.col("unseen")[k]) for k in range(len(MIXTURES))]).first()
     best = max(range(len(MIXTURES)), key=lambda k: likelihood[k] or 0.0)

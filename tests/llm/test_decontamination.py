@@ -26,7 +26,10 @@ def expected(text, items, size=10):
 def made_up(seed):
     rng = random.Random(seed)
     pool = ["the", "of", "Rare", "ünder", "x9", "blue", "sky", "Ab"]
-    text = lambda n: " ".join(rng.choices(pool, k=n))
+
+    def text(n):
+        return " ".join(rng.choices(pool, k=n))
+
     items = [(i, text(rng.choice([1, 3, 9, 10, 14]))) for i in range(12)] + [(90, None), (91, ""), (3, text(11)), (None, "sky")]
     docs = [(i, text(rng.randint(0, 60)) + ", " + (rng.choice(items)[1] or "") + "! " + text(4)) for i in range(60)]
     return items, [*docs, (70, None), (71, ""), (72, "..."), (5, docs[5][1]), (73, "the of " * 4000)]

@@ -29,8 +29,17 @@ def test_baseline_is_exact_and_the_model_is_better_on_unseen_texts(spark):
     learned = Counter(t for _, x, held in rows if not held for t in tokens(x))
     n, v = sum(learned.values()), len(learned)
     blocks = encode_corpus(docs, F.col("held"))
-    for scored in (language_model_scores(docs, F.col("held")), score_corpus(blocks, 3000).withColumnRenamed("id", "doc_id")):
-        found = sorted(scored.collect(), key=lambda r: (r.doc_id, r.n_tokens))
+    whole, ranges, asked = (
+        sorted(scored.withColumnRenamed("id", "doc_id").collect(), key=lambda r: (r.doc_id, r.n_tokens))
+        for scored in (
+            language_model_scores(docs, F.col("held")),
+            score_corpus(blocks, 3000),
+            score_corpus(blocks, 3000, broadcast_bytes=0),
+        )
+    )
+    # A filter that is asked where it lies gives the scores of a broadcast one.
+    assert ranges == asked
+    for found in (whole, ranges):
         for r, (_, x, held) in zip(found, sorted(rows, key=lambda r: (r[0], len(tokens(r[1])))), strict=True):
             own = tokens(x)
             assert (r.held_out, r.n_tokens, r.train_tokens) == (held, len(own), n)
@@ -44,5 +53,7 @@ def test_baseline_is_exact_and_the_model_is_better_on_unseen_texts(spark):
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model_scores(none, F.lit(False)).count() == 0
-    only = language_model_scores(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).collect()
-    assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in only] == [(3, 0, 0, 0.0, 0.0)]
+    blocks = encode_corpus(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True))
+    for size in (1 << 20, -1):
+        only = score_corpus(blocks, broadcast_bytes=size).collect()
+        assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in only] == [(3, 0, 0, 0.0, 0.0)]

@@ -14,7 +14,10 @@ def shingles(text):
 def made_up():
     """Texts in families: each member changes a few words of its family's base text."""
     rng = random.Random(7)
-    words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    def words(n):
+        return [f"w{rng.randrange(3000)}" for _ in range(n)]
+
     rows = []
     for size in [40, 6, 5, 2, 2, 1, 1, 1]:
         base = words(rng.randint(60, 260))
