@@ -32,8 +32,11 @@ from marginkit.sources.tables import read_table
 END = np.uint64(0x454E44 << 8)
 #: Bits of a word's name in a dictionary, and of a word's or pair's in the filter.
 WORD_BITS, KEY_BITS = 56, 48
-#: Bits and probes per filter entry: one absent pair in fifty is taken for present.
-ENTRY_BITS, PROBES = 8, 5
+#: Room per filter entry.  Its four bits lie in one 64-bit cell, so that asking for
+#: it reads memory once; one absent pair in fifty is taken for present.
+ENTRY_BITS = 10
+#: The cell with two of an entry's bits set, by the twelve hash bits that choose them.
+TWO_BITS = np.array([1 << (i & 63) | 1 << (i >> 6) for i in range(1 << 12)], dtype=np.uint64)
 LEAST_PAIRS = 2
 #: Shares of the word model in the mixture; the best one is chosen by leaving each text's own counts out.
 MIXTURES = (0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
@@ -94,16 +97,16 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 class Filter(NamedTuple):
-    """Bloom filters of all hash ranges end to end: their bits, and where each begins."""
+    """Bloom filters of all hash ranges end to end: their cells, and where each begins."""
 
-    bits: np.ndarray
+    cells: np.ndarray
     begin: np.ndarray
 
     @classmethod
     def of(cls, parts: pa.Table, buckets: Iterable[int]) -> Filter:
-        own = dict(zip(parts.column("bucket").to_pylist(), parts.column("bits"), strict=True))
-        data = [np.frombuffer(own[b].as_buffer() if b in own else b"", np.uint8) for b in buckets]
-        return cls(np.concatenate(data), np.concatenate(([0], np.cumsum([8 * len(d) for d in data]))))
+        own = dict(zip(parts.column("bucket").to_pylist(), parts.column("cells"), strict=True))
+        data = [np.frombuffer(own[b].as_buffer() if b in own else b"", "<u8") for b in buckets]
+        return cls(np.concatenate(data), np.concatenate(([0], np.cumsum([len(d) for d in data]))))
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """How many levels in a row the filter holds of each key."""
@@ -112,19 +115,20 @@ class Filter(NamedTuple):
         level = np.zeros(len(keys), dtype=np.int64)
         live = np.flatnonzero(size > 0)
         for k in range(1, len(LEVELS)):
-            for probe in range(PROBES):
-                at = begin[live] + _place(keys[live], k, probe, size[live])
-                live = live[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
+            cell, first, second = _place(keys[live], k, size[live])
+            wanted = TWO_BITS[first] | TWO_BITS[second]
+            live = live[self.cells[begin[live] + cell] & wanted == wanted]
             if not len(live):
                 break
             level[live] = k
         return level
 
 
-def _place(keys: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
-    return (mixed(keys * np.uint64(64 * PROBES) + np.uint64(level * PROBES + probe)) % np.asarray(size, np.uint64)).astype(
-        np.int64
-    )
+def _place(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell of each key's entry for a level, and twice twelve bits that choose places in it."""
+    name = mixed(keys << np.uint64(8) | np.uint64(level))
+    cell = (name >> np.uint64(32)) * np.asarray(size, np.uint64) >> np.uint64(32)
+    return cell.astype(np.int64), name & np.uint64(4095), name >> np.uint64(12) & np.uint64(4095)
 
 
 def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -278,18 +282,21 @@ def fill_filter(blocks: DataFrame, buckets: int) -> DataFrame:
                 keys, count = _summed([_unpack(k.as_buffer()) for k in own.column("keys")], counts)
                 entered.append((keys[count >= least], np.searchsorted(LEVELS, count[count >= least], "right")))
         total = sum(int(level.sum()) for _, level in entered)
-        bits = np.zeros(8 * (total * ENTRY_BITS // 8 + 1), dtype=bool)
+        size = total * ENTRY_BITS // 64 + 1
+        bits = np.zeros(64 * size, dtype=bool)
         for keys, level in entered:
             for k in range(1, int(level.max(initial=0)) + 1):
-                for probe in range(PROBES):
-                    bits[_place(keys[level >= k], k, probe, len(bits))] = True
+                cell, *places = _place(keys[level >= k], k, size)
+                for place in places:
+                    for bit in (place & np.uint64(63), place >> np.uint64(6)):
+                        bits[64 * cell + bit.astype(np.int64)] = True
         packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"bucket": pa.array([part.column("bucket")[0].as_py()], pa.int32()), "bits": [packed]})
+        return pa.table({"bucket": pa.array([part.column("bucket")[0].as_py()], pa.int32()), "cells": [packed]})
 
     dealt = blocks.mapInArrow(deal, "bucket int, size int, keys binary, count binary")
     stored = fresh_location(blocks.sparkSession, "count-filter")
-    dealt.groupBy("bucket").applyInArrow(fill, "bucket int, bits binary").write.parquet(stored)
-    return blocks.sparkSession.read.schema("bucket int, bits binary").parquet(stored)
+    dealt.groupBy("bucket").applyInArrow(fill, "bucket int, cells binary").write.parquet(stored)
+    return blocks.sparkSession.read.schema("bucket int, cells binary").parquet(stored)
 
 
 def ask_filter(blocks: DataFrame, parts: DataFrame, buckets: int) -> DataFrame:
@@ -345,7 +352,7 @@ def score_corpus(
         F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))
     ).first()
     parts = fill_filter(blocks, buckets)
-    small = (parts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= broadcast_bytes
+    small = (parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) <= broadcast_bytes
     sent = spark.sparkContext.broadcast(Filter.of(parts.toArrow(), range(buckets))) if small else None
     totals = counted.where("block is not null").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "totals"))).alias("totals")
