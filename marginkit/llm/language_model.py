@@ -61,13 +61,13 @@ def _keys(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
     return mixed(pair) >> np.uint64(64 - KEY_BITS)
 
 
-def _planes(values: np.ndarray) -> bytes:
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
     """Whole numbers with their bytes of one rank together, which compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _numbers(data) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def _numbers(data, width: int = 8) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -154,7 +154,7 @@ def encode_corpus(docs: DataFrame, held_out: Column, id_column: str = "doc_id",
                     "first": [first.astype("<i8").tobytes()],
                     "words": [_pack(words)],
                     "seen": [_planes(np.bincount(number[known], minlength=len(words)))],
-                    "numbers": [_planes(number)],
+                    "numbers": [_planes(number, 4)],
                     "n_tokens": pa.array([len(tokens)]),
                 }
             )
@@ -228,7 +228,7 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> Block:
-        words, number = _unpack(row["words"]), _numbers(row["numbers"]).astype(np.int32)
+        words, number = _unpack(row["words"]), _numbers(row["numbers"], 4).view(np.int32)
         end = np.searchsorted(words, END >> np.uint64(64 - WORD_BITS))
         first = np.frombuffer(row["first"], "<i8")
         known = ~row["held_out"].values.to_numpy(zero_copy_only=False)
