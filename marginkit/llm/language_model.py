@@ -37,7 +37,6 @@ WORD_BITS, KEY_BITS = 56, 48
 ENTRY_BITS = 10
 #: The cell with two of an entry's bits set, by the twelve hash bits that choose them.
 TWO_BITS = np.array([1 << (i & 63) | 1 << (i >> 6) for i in range(1 << 12)], dtype=np.uint64)
-LEAST_PAIRS = 2
 #: Shares of the word model in the mixture; the best one is chosen by leaving each text's own counts out.
 MIXTURES = (0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
 
@@ -245,11 +244,7 @@ class Block(NamedTuple):
 
 
 def fill_filter(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Count words and pairs over the corpus and enter them; each range of keys stores its own part.
-
-    Pairs seen fewer than ``LEAST_PAIRS`` times tell less than the words alone
-    and are left to them.
-    """
+    """Count words and pairs over the corpus and enter them all; each range of keys stores its own part."""
     edges = _edges(buckets, KEY_BITS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,12 +270,12 @@ def fill_filter(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def fill(part: pa.Table) -> pa.Table:
         entered = []
-        for size, least in ((1, 1), (2, LEAST_PAIRS)):
+        for size in (1, 2):
             own = part.filter(pa.array(part.column("size").to_numpy() == size))
             if own.num_rows:
                 counts = [_numbers(c.as_buffer()).astype(np.int64) for c in own.column("count")]
                 keys, count = _summed([_unpack(k.as_buffer()) for k in own.column("keys")], counts)
-                entered.append((keys[count >= least], np.searchsorted(LEVELS, count[count >= least], "right")))
+                entered.append((keys, np.searchsorted(LEVELS, count, "right")))
         total = sum(int(level.sum()) for _, level in entered)
         size = total * ENTRY_BITS // 64 + 1
         bits = np.zeros(64 * size, dtype=bool)

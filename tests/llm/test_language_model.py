@@ -50,6 +50,17 @@ def test_baseline_is_exact_and_the_model_is_better_on_unseen_texts(spark):
         assert all(r.score <= 0 for r in found)
 
 
+def test_a_passage_known_from_one_text_beats_its_words_in_another_order(spark):
+    words = [f"w{i}" for i in range(60)]
+    passage, shuffled = " ".join(words), " ".join(words[::2] + words[1::2])
+    rows = [(1, passage, False), (2, passage, True), (3, shuffled, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    blocks = encode_corpus(docs, F.col("held"))
+    for size in (1 << 20, 0):
+        score = {r.id: r.score for r in score_corpus(blocks, broadcast_bytes=size).collect()}
+        assert score[2] > score[3] + 3
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model_scores(none, F.lit(False)).count() == 0
