@@ -4,8 +4,8 @@ and an incrementally merged profit aggregate.
 Winners are picked with ``max``/``min`` over a struct whose leading fields are
 the ordering keys, a plain grouped aggregation with map-side partial
 aggregation, so no group is sorted or collected in one task.  Stored tables
-keep one partition per workbook or load day: a run reads and writes only what
-is new, and merging a file or day again replaces its partition.
+keep one partition per workbook or load day: a run writes only what is new, and
+merging a file or day again replaces its partition.
 """
 
 from __future__ import annotations
@@ -51,8 +51,10 @@ CUSTOMER_ROWS = (
     "customer_id string, customer_name string, country string, segment string, "
     "exported_at timestamp, sheet_row int, sheet_file string"
 )
+#: Besides its totals, each day has one row with what they were computed from.
 DAY_TOTALS = (
-    "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2), load_day date"
+    "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2), "
+    "source_rows long, newest_load timestamp, load_day date"
 )
 
 
@@ -144,21 +146,35 @@ def profit_table(spark: SparkSession, location: str) -> PartitionedTable:
     return PartitionedTable(spark, location, DAY_TOTALS, "load_day")
 
 
+def _day_sources(orders: DataFrame) -> DataFrame:
+    """How many order rows each load day has, and when the newest was loaded."""
+    return orders.groupBy("load_day").agg(F.count("*").alias("source_rows"), F.max("loaded_at").alias("newest_load"))
+
+
 def merge_profit_days(table: PartitionedTable, inputs: Inputs, days: list | None = None) -> DataFrame:
-    """Store the totals of load days not stored yet, and return the aggregate of all stored days.
+    """Store the totals of new and changed load days, and return the aggregate of all stored days.
 
-    Days named in ``days`` are computed again, in place of their old totals.  A
-    group whose every profit so far is null keeps a null total.
+    A day has changed if its number of order rows or its newest load time has,
+    as when more files arrive on it; it is computed again from all its rows, so
+    ``inputs`` must hold them all.  Days named in ``days`` are computed again
+    instead, such as after rows were corrected in place.  A group whose every
+    profit so far is null keeps a null total.
     """
     orders = inputs.order_records.withColumn("load_day", utc_day("loaded_at"))
-    pending = table.missing(orders) if days is None else days
+    pending = days
+    if days is None:
+        found = _day_sources(orders)
+        stored = table.rows().where(F.col("source_rows").isNotNull()).select(found.columns)
+        pending = [row.load_day for row in found.subtract(stored).collect()]
     if pending:
         new = orders.where(is_one_of("load_day", pending))
         if None not in pending:
             # Lets the scan skip older files; a day's slack covers any session time zone.
             new = new.where(F.col("loaded_at") >= F.lit(min(pending) - dt.timedelta(days=1)))
-        table.replace(daily_profit_partials(replace(inputs, order_records=new)))
-    return table.rows().groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
+        totals = daily_profit_partials(replace(inputs, order_records=new))
+        table.replace(totals.unionByName(_day_sources(new), allowMissingColumns=True))
+    totals = table.rows().where(F.col("source_rows").isNull())
+    return totals.groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
 
 
 def order_dedup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -178,7 +194,7 @@ def customer_history_job(spark: SparkSession, base: str, location: str | None =
 
 
 def profit_aggregate_merge_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
-    """Merge new load days into the table at ``location`` (default: a new one); the profit aggregate."""
+    """Merge new and changed load days into the table at ``location`` (default: a new one); the profit aggregate."""
     table = profit_table(spark, location or fresh_location(spark, "profit-aggregate"))
     return merge_profit_days(table, Inputs.load(spark, base)).withColumn("TotalProfit", as_double("TotalProfit"))
 

@@ -95,3 +95,30 @@ def test_profit_merged_day_by_day_equals_the_batch_result_after_each_day(spark,
     assert _sorted(maintenance.merge_profit_days(table, everything)) == _sorted(expected)
     assert _files(tmp_path) == written
     assert _sorted(maintenance.merge_profit_days(table, everything, [_t(2).date()])) == _sorted(expected)
+
+
+def test_rows_that_arrive_later_on_a_merged_day_enter_the_totals(spark, tmp_path):
+    orders, customers, products = golden_tables(spark)
+    hour = F.when(F.col("row_id") % 3 == 0, F.lit(_t(1))).when(F.col("row_id") % 3 == 1, F.lit(_t(1, 9)))
+    # One more day has only a line without a customer, so it adds no totals.
+    lone = orders.limit(1).withColumns({"customer_id": F.lit("nobody"), "loaded_at": F.lit(_t(5))})
+    orders = orders.withColumn("loaded_at", hour).unionByName(lone)
+    table = maintenance.profit_table(spark, str(tmp_path))
+    undated = F.col("loaded_at").isNull()
+    for loaded in (
+        (F.col("loaded_at") == F.lit(_t(1))) | undated & (F.col("row_id") % 2 == 0),
+        F.col("loaded_at").isNotNull() | (F.col("row_id") % 2 == 0),
+        F.lit(True),
+    ):
+        inputs = Inputs(orders.where(loaded), customers, products)
+        expected = layers.profit_aggregate(
+            layers.enriched_orders(
+                layers.raw_orders(inputs.order_records),
+                layers.enriched_customers(customers),
+                layers.enriched_products(products),
+            )
+        )
+        assert _sorted(maintenance.merge_profit_days(table, inputs)) == _sorted(expected)
+        written = _files(tmp_path)
+        maintenance.merge_profit_days(table, inputs)
+        assert _files(tmp_path) == written  # an unchanged day is not written again
