@@ -134,8 +134,8 @@ class Segment:
         # Sorted by word, then position: one search tells whether a word stands in a range.
         self.key = (np.repeat(np.arange(len(vocabulary)), self.count) << 32) | self.position
 
-    def matches(self, phrases: Phrases, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Phrase numbers, first words and exactness of all matches, from rare words to frequent."""
+    def matches(self, phrases: Phrases, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Phrase numbers, first words, documents and exactness of all matches, from rare words to frequent."""
         present = ((phrases.word < 0) | (self.count[phrases.word] > 0)).all(axis=1)
         phrase = np.flatnonzero(present)
         anchor = phrases.word[phrase, 0]
@@ -153,7 +153,7 @@ class Segment:
             exact = (exact & (same | (word < 0)) & ((word < 0) | (wanted >= self.first[doc])))[keep]
             phrase, begin, doc = phrase[keep], begin[keep], doc[keep]
         inside = begin >= self.first[doc]
-        return phrase, begin, exact & inside
+        return phrase, begin, doc, exact & inside
 
     def _stands(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         if not len(self.key):
@@ -172,7 +172,7 @@ def _lists(owner: np.ndarray, values: pa.Array, owners: int) -> pa.Array:
 def _search_segment(row: dict, phrases: Phrases, items: pa.Array, slack: int) -> dict:
     segment = Segment(row, phrases.vocabulary)
     docs, total = len(segment.first) - 1, int(segment.first[-1])
-    phrase, begin, exact = segment.matches(phrases, slack)
+    phrase, begin, home, exact = segment.matches(phrases, slack)
     edge = np.zeros(total + 1, dtype=np.int64)
     np.add.at(edge, begin[exact], 1)
     np.add.at(edge, begin[exact] + phrases.length[phrase[exact]], -1)
@@ -190,8 +190,7 @@ def _search_segment(row: dict, phrases: Phrases, items: pa.Array, slack: int) ->
     )
 
     def of_docs(chosen: np.ndarray) -> pa.Array:
-        at = np.searchsorted(segment.first, np.maximum(begin[chosen], 0), "right") - 1
-        pairs = np.unique(np.stack([at, phrase[chosen]], axis=1), axis=0)
+        pairs = np.unique(np.stack([home[chosen], phrase[chosen]], axis=1), axis=0)
         count = phrases.first_item[pairs[:, 1] + 1] - phrases.first_item[pairs[:, 1]]
         found = phrases.items[_ranges(phrases.first_item[pairs[:, 1]], count)]
         owned = np.unique(np.stack([np.repeat(pairs[:, 0], count), found], axis=1), axis=0)

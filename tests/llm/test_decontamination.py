@@ -81,3 +81,12 @@ def test_query_equals_a_plain_scan(spark, data_dir):
         n, hit, names = expected(texts[r.doc_id], items)
         digest = hashlib.sha256(",".join(sorted(map(str, names))).encode()).hexdigest()
         assert (r.n_words, r.n_hit, r.n_items, r.items_sha256) == (n, len(hit), len(names), digest)
+
+
+def test_a_near_match_that_would_begin_before_its_document_belongs_to_that_document(spark):
+    # The frequent first word stands second, so the match is placed by the word before it.
+    rows = [(1, "w0 and other words"), (2, "w1 w0 w2 w3 w4 w5 w6 w7 w8 w9")]
+    index = index_words(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    items = spark.createDataFrame([(7, "w0 w1 w2 w3 w4 w5 w6 w7 w8 w9")], "item_id long, text string")
+    found = {r.doc_id: (r["items"], r.near_items) for r in search_index(index, items).collect()}
+    assert found == {1: ([], []), 2: ([], [7])}
