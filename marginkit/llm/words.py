@@ -46,8 +46,9 @@ def alphabet(separators: bytes) -> Alphabet:
     return Alphabet(in_word, mixed(np.arange(1, 257, dtype=np.uint64))[folded])
 
 
-#: Runs of anything but ASCII white space.
+#: Runs of anything but ASCII white space, as bytes and as a pattern for Spark.
 SPACED = alphabet(b" \t\n\x0b\x0c\r")
+WORD_PATTERN = r"[^\x20\x09-\x0D]++"
 #: Runs of ASCII letters, digits and non-ASCII characters.
 ALNUM = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 
