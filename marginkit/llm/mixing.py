@@ -10,7 +10,7 @@ The draw follows a seeded order of the source's documents up to the wanted
 number of words.  That order is cut into blocks by the seeded hash, so a source
 with a third of all documents is spread over many tasks.  Documents that hold
 a good part of their source would throw its total off; these few are drawn
-first, and the others fill up what they leave.
+first, each if it still fits, and the others fill up what they leave.
 """
 
 from __future__ import annotations
@@ -62,6 +62,30 @@ def _ahead(rows: DataFrame, blocks: int) -> DataFrame:
     return counted.join(shifts, ["source", "block"]).withColumn("ahead", F.col("before") + F.col("inside"))
 
 
+def _draw_big(rows: DataFrame) -> DataFrame:
+    """Mark the documents to take ``again`` so that their words come near ``share`` in each source.
+
+    In the seeded order a document is drawn if it still fits; at the end the
+    smallest other one is added if that comes nearer.  A source has fewer than
+    1 / BIG rows here, so they fit in one array.
+    """
+    docs = F.array_sort(F.collect_list(F.struct("place", "id", "size"))).alias("docs")
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.array().cast("array<boolean>").alias("again"))
+
+    def draw(state, doc):
+        fits = state["words"] + doc["size"] <= F.col("share")
+        words = state["words"] + F.when(fits, doc["size"]).otherwise(F.lit(0))
+        return F.struct(words.alias("words"), F.concat(state["again"], F.array(fits)).alias("again"))
+
+    out = F.posexplode(F.arrays_zip("docs", "drawn.again")).alias("at", "doc")
+    source = ["source", "source_size", "target", "whole", "share"]
+    listed = rows.groupBy(*source).agg(docs).withColumn("drawn", F.aggregate("docs", start, draw))
+    each = listed.select(*source, "drawn.words", out).select("*", "doc.docs.*", "doc.again")
+    other = F.min(F.when(~F.col("again"), F.struct("size", "at"))).over(Window.partitionBy("source"))
+    nearer = (F.col("at") == F.col("other.at")) & (F.col("size") < 2 * (F.col("share") - F.col("words")))
+    return each.withColumn("other", other).withColumn("again", F.col("again") | F.coalesce(nearer, F.lit(False)))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -71,7 +95,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-    block_rows: int = 100_000,
+    block_rows: int = 10_000,
 ) -> DataFrame:
     """One row per document: id, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
 
@@ -122,11 +146,9 @@ def mix_sources(
     def with_source(part: DataFrame, known: DataFrame) -> DataFrame:
         return join_dimension(part, known, "source", "name").drop("name")
 
-    # A source has fewer than 1 / BIG big documents.
     is_big = F.col("size") > F.col("source_size") * F.lit(BIG)
-    big = _ahead(with_source(rows, sources).where(is_big), 1)
     of_big = F.sum("size").over(Window.partitionBy("source")) / F.col("source_size")
-    big = big.withColumn("again", F.col("ahead") + F.col("size") / 2 < rest * of_big).checkpoint()
+    big = _draw_big(with_source(rows, sources).where(is_big).withColumn("share", rest * of_big)).checkpoint()
     taken = big.where("again").groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("drawn"))
     left = sources.join(taken, "name", "left").fillna(0, ["drawn"])
     blocks = -(-(total.documents or 0) // block_rows) or 1
