@@ -62,17 +62,24 @@ def _measure(dim: DataFrame, max_rows: int, max_bytes: int) -> bool:
 SALT = "_mk_salt"
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = 0.01, fraction: float = 0.001, seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a ``fraction`` sample of the fact's non-null keys.
+def hot_keys(fact: DataFrame, *keys: str, share: float = 0.01, fraction: float = 0.001, seed: int = 17) -> dict[str, list]:
+    """For each key column, the values holding at least ``share`` of a ``fraction`` sample of its non-null values.
 
-    At most 1/share keys can qualify, so the list brought back is bounded.
+    One pass over the fact serves all columns.  At most 1/share values of a
+    column can qualify, so the lists brought back are bounded.
     """
     storage_root(fact.sparkSession)
-    sample = fact.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    hot = counts.where(F.col("_n") >= F.lit(share * total)).select("_k")
-    return [row["_k"] for row in hot.collect()]
+    values = F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("value")) for k in keys])
+    sample = fact.sample(fraction=fraction, seed=seed).select(F.inline(values)).where(F.col("value").isNotNull())
+    counts = sample.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = {row["key"]: row["n"] for row in counts.groupBy("key").agg(F.sum("n").alias("n")).collect()}
+    hot = F.lit(False)
+    for key, total in totals.items():
+        hot = hot | ((F.col("key") == key) & (F.col("n") >= F.lit(share * total)))
+    found: dict[str, list] = {key: [] for key in keys}
+    for row in counts.where(hot).collect():
+        found[row["key"]].append(row["value"])
+    return found
 
 
 def salted_join(
@@ -104,16 +111,31 @@ def join_dimension(
     how: str = "inner",
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``fact.fact_key == dim.dim_key``; the columns keep their own names.
 
     Broadcast when the dimension is proven small; otherwise a shuffle join,
-    salted for the hot keys of the fact.  A stream can't be sampled for hot
-    keys, so it gets the plain shuffle join.
+    salted for the ``hot`` keys of the fact, which are sampled from it unless
+    given.  A stream can't be sampled, so it gets the plain shuffle join.
     """
     if fits_broadcast(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
-    hot = [] if fact.isStreaming else hot_keys(fact, fact_key)
+    if hot is None:
+        hot = [] if fact.isStreaming else hot_keys(fact, fact_key)[fact_key]
     if how == "left" or (hot and how == "inner"):
         return salted_join(fact, dim, fact_key, dim_key, hot, how=how)
     return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)
+
+
+def join_dimensions(fact: DataFrame, dims: list[tuple[str, DataFrame, str]], how: str = "inner") -> DataFrame:
+    """Join several dimensions in turn; each is (fact key, dimension, dimension key).
+
+    Where some can't be broadcast, the hot keys of all of those are sampled from
+    the fact as it is before any join, so no join runs twice.
+    """
+    large = [key for key, dim, _ in dims if not fits_broadcast(dim)]
+    hot = hot_keys(fact, *large) if large and not fact.isStreaming else {}
+    for key, dim, dim_key in dims:
+        fact = join_dimension(fact, dim, key, dim_key, how, hot=hot.get(key, []))
+    return fact

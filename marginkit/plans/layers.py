@@ -26,7 +26,7 @@ from marginkit.functions.cleaning import (
     round_cents,
     strict_price,
 )
-from marginkit.operators.joins import fits_broadcast, join_dimension
+from marginkit.operators.joins import fits_broadcast, join_dimensions
 from marginkit.plans.views import publish
 from marginkit.sources.tables import Inputs
 
@@ -131,8 +131,7 @@ def order_lines(raw: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     Discount and Segment, plus any extra raw columns (such as source_file).
     """
     extras = [c for c in raw.columns if c not in ORDER_COLUMNS]
-    joined = join_dimension(raw, customers, "customer_id", "CustomerID")
-    joined = join_dimension(joined, products, "product_id", "ProductID")
+    joined = join_dimensions(raw, [("customer_id", customers, "CustomerID"), ("product_id", products, "ProductID")])
     return joined.select(
         F.col("order_id").alias("OrderID"),
         F.col("order_date").alias("OrderDate"),
@@ -190,8 +189,7 @@ def summarized_lines(raw: DataFrame, customers: DataFrame, products: DataFrame)
         .groupBy(F.year("order_date").alias("Year"), "customer_id", "product_id")
         .agg(exact_sum(round_cents("profit")).alias("Profit"), F.count(F.lit(1)).alias("Lines"))
     )
-    joined = join_dimension(totals, customers, "customer_id", "CustomerID")
-    joined = join_dimension(joined, products, "product_id", "ProductID")
+    joined = join_dimensions(totals, [("customer_id", customers, "CustomerID"), ("product_id", products, "ProductID")])
     return joined.select(
         "Year", "CustomerID", "CustomerName", "Country", "Segment", "ProductID", "Category", "SubCategory",
         "Profit", "Lines",

@@ -22,7 +22,7 @@ from marginkit.functions.cleaning import (
     round_cents,
     utc_day,
 )
-from marginkit.operators.joins import join_dimension
+from marginkit.operators.joins import join_dimensions
 from marginkit.plans.layers import LAYERS_SQL, date_sql, load_order_lines
 from marginkit.session import fresh_location
 from marginkit.sources.tables import ORDER_RECORDS, Inputs, read_table
@@ -80,8 +80,8 @@ def orphan_order_lines(order_records: DataFrame, customer_sheet: DataFrame, prod
     product_keys = (
         product_list.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("_product_key")).distinct()
     )
-    flagged = join_dimension(order_records, customer_keys, "customer_id", "_customer_key", how="left")
-    flagged = join_dimension(flagged, product_keys, "product_id", "_product_key", how="left")
+    keys = [("customer_id", customer_keys, "_customer_key"), ("product_id", product_keys, "_product_key")]
+    flagged = join_dimensions(order_records, keys, how="left")
     reason = (
         F.when(F.col("customer_id").isNull(), "customer_null")
         .when(F.col("_customer_key").isNull(), "customer_unknown")

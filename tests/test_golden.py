@@ -182,6 +182,6 @@ def test_large_dimension_path_gives_the_same_results(spark, data_dir, monkeypatc
     expected_report = reports.profit_by_customer_year_job(spark, base).collect()
     monkeypatch.setattr(joins, "fits_broadcast", lambda *args, **kwargs: False)
     monkeypatch.setattr(layers, "fits_broadcast", lambda *args, **kwargs: False)
-    assert joins.hot_keys(layers.raw_orders(read_table(spark, base, "order_records")), "customer_id")
+    assert joins.hot_keys(layers.raw_orders(read_table(spark, base, "order_records")), "customer_id")["customer_id"]
     assert sorted(map(tuple, layers.enriched_orders_job(spark, base).collect()), key=str) == expected_fact
     assert reports.profit_by_customer_year_job(spark, base).collect() == expected_report

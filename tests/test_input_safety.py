@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marginkit.operators.joins import join_dimension
 from marginkit.plans import breakdowns, layers, pipeline, views
 from marginkit.session import fresh_location
 from marginkit.sources.csv_files import read_csv_text
@@ -85,18 +86,21 @@ def test_totals_of_no_lines_and_of_huge_prices(spark):
 def test_streams_take_old_files_join_large_dimensions_and_ignore_mistyped_years(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for number, (day, age) in enumerate([("1/3/2021", 0), ("2/3/2021", 30), ("1/1/2999", 0), ("20/3/2021", 0)]):
+    days = [("1/3/2021", 0), ("2/3/2021", 30), ("1/1/2999", 0), ("1/1/2022", 0), ("20/3/2021", 0)]
+    for number, (day, age) in enumerate(days):
         file = landing / f"{number}.json"
-        file.write_text(f'{{"row_id": {number}, "order_date": "{day}", "customer_id": "c", "product_id": "p", "profit": 1.0}}\n')
-        then = file.stat().st_mtime - age * 86_400
+        loaded = "" if day.endswith("2999") else ', "loaded_at": "2021-03-25T00:00:00.000000+00:00"'
+        ids = '"customer_id": "c", "product_id": "p"'
+        file.write_text(f'{{"row_id": {number}, "order_date": "{day}", {ids}, "profit": 1.0{loaded}}}\n')
+        then = file.stat().st_mtime - age * 86_400 + number
         os.utime(file, (then, then))
     _, customers, products = tables(spark, "1")
     customers, products = layers.enriched_customers(customers), layers.enriched_products(products)
     lines = streams.order_file_stream(spark, str(landing), files_per_batch=1)
-    fact = layers.raw_orders(lines)
-    fact = layers.join_dimension(fact, customers, "customer_id", "CustomerID", max_rows=0)
-    fact = layers.join_dimension(fact, products, "product_id", "ProductID", max_rows=0)
-    fact = fact.select(F.col("order_date").alias("OrderDate"), F.col("profit").alias("Profit"))
+    fact = layers.raw_orders(lines, keep=["loaded_at"])
+    fact = join_dimension(fact, customers, "customer_id", "CustomerID", max_rows=0)
+    fact = join_dimension(fact, products, "product_id", "ProductID", max_rows=0)
+    fact = fact.select(F.col("order_date").alias("OrderDate"), F.col("profit").alias("Profit"), "loaded_at")
     daily = streams.watermarked_daily_profit(fact)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     streams.run_until_caught_up(daily.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint))

@@ -99,7 +99,7 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
         [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)] + [(None, -1)], "key string, v int"
     )
     dim = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), ("zz", "d")], "dkey string, attr string")
-    assert hot_keys(fact, "key", share=0.2, fraction=1.0) == ["hot"]
+    assert hot_keys(fact, "key", "v", share=0.2, fraction=1.0) == {"key": ["hot"], "v": []}
     for how in ("inner", "left"):
         salted = salted_join(fact, dim, "key", "dkey", ["hot"], salts=8, how=how)
         plain = fact.join(dim, F.col("key") == F.col("dkey"), how)

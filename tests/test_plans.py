@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from marginkit.operators import joins
 from marginkit.plans import breakdowns, customers, estimates, feed, layers, maintenance, products, quality, reports
+from marginkit.sources.json_orders import scan_json
 
 # Operators that would mean a Cartesian product or rows evaluated in Python.
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"]
@@ -23,9 +25,34 @@ def _jobs():
     ]
 
 
-@pytest.mark.parametrize("job", _jobs())
-def test_plan_has_no_cross_join_or_python(spark, data_dir, job):
+def _plan(df):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
-        job(spark, f"{data_dir}/sf0.001").explain()
-    assert [op for op in FORBIDDEN if op in plan.getvalue()] == []
+        df.explain()
+    return plan.getvalue()
+
+
+def test_hot_keys_of_both_dimensions_are_sampled_before_any_join(spark, data_dir, monkeypatch):
+    sampled = []
+    hot_keys = joins.hot_keys
+
+    def watched(fact, *keys):
+        sampled.append((_plan(fact), keys))
+        return hot_keys(fact, *keys)
+
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *args, **kwargs: False)
+    monkeypatch.setattr(joins, "hot_keys", watched)
+    assert layers.enriched_orders_job(spark, f"{data_dir}/sf0.01").count()
+    assert [keys for _, keys in sampled] == [("customer_id", "product_id")]
+    assert "Join" not in sampled[0][0]
+
+
+def test_each_document_is_parsed_once(spark, data_dir):
+    plan = _plan(scan_json(spark.read.parquet(f"{data_dir}/sf0.001/order_feed.parquet")))
+    assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize("job", _jobs())
+def test_plan_has_no_cross_join_or_python(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert [op for op in FORBIDDEN if op in plan] == []
