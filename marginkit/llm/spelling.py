@@ -12,7 +12,7 @@ Equal pairs are found by a shuffle on two integers, and the match is exact.  At
 most one word per letter of the alphabet meets in a pair, and even those are
 only counted and compared with the most frequent of them, not listed in pairs.
 
-Each task numbers the nodes below its own range of two-letter beginnings while
+Each task numbers the nodes below its own range of four-letter beginnings while
 it reads the words in order, so no trie is ever held as a whole: a word adds
 nodes for the letters that it doesn't share with the word before.  Numbers of
 whole words therefore follow the order of the words.
@@ -39,6 +39,9 @@ TIMES = 10
 #: Letters of Western European words, after A-Z have become a-z.
 LETTERS = "a-zÀ-ÿ"
 
+#: Words are dealt to tasks by this many first letters, a byte each.
+BEGINNING = 4
+
 _WHOLE, _SKIP, _SKIP_LAST = 0, 1, 2
 
 
@@ -78,8 +81,9 @@ def word_counts(docs: DataFrame, text_column: str = "text", least_letters: int =
 def _number_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For words in order, the trie nodes on each word's path; the root is 0.
 
-    Nodes of one letter may belong to several tasks' words and are numbered by
-    that letter.  All others belong to one task, which counts them through.
+    Nodes of up to ``BEGINNING`` letters may be on several tasks' paths and are
+    numbered by their letters.  All others belong to one task, which counts them
+    through.
     """
     following = (TaskContext.get().partitionId() + 1) << 40
     before, path = "", [0]
@@ -90,8 +94,8 @@ def _number_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del path[shared + 1 :]
-            if not shared:
-                path.append(ord(word[0]) + 1)
+            while len(path) <= BEGINNING:
+                path.append(int.from_bytes(word[: len(path)].encode("latin-1")))
             fresh = len(word) + 1 - len(path)
             path.extend(range(following, following + fresh))
             following += fresh
@@ -110,7 +114,7 @@ def _number_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _with_paths(words: DataFrame) -> DataFrame:
-    ranged = words.repartitionByRange(F.substring("word", 1, 2)).sortWithinPartitions("word")
+    ranged = words.repartitionByRange(F.substring("word", 1, BEGINNING)).sortWithinPartitions("word")
     return ranged.mapInArrow(_number_nodes, "word string, n long, path array<long>, skips array<int>")
 
 
@@ -189,8 +193,8 @@ def spelling_variants(
     Null and empty texts add nothing; repeated rows count each time.  No words
     give no rows.  Other columns are ignored.
     """
-    if least_letters < 2 or times < 2:
-        raise ValueError("least_letters and times must be at least 2")
+    if least_letters <= BEGINNING or times < 2:
+        raise ValueError(f"least_letters must be more than {BEGINNING} and times at least 2")
     spark = docs.sparkSession
     storage_root(spark)
     stored = fresh_location(spark, "spelling")

@@ -31,14 +31,14 @@ def test_variants_equal_brute_force(spark):
     rng = random.Random(5)
     counts = Counter()
     while len(counts) < 700:
-        word = "".join(rng.choice("abÿ") for _ in range(rng.randint(3, 8)))
+        word = "".join(rng.choice("abÿ") for _ in range(rng.randint(4, 9)))
         counts[word] = rng.choice([1, 2, 2, 3, 5, 7, 20, 20, 60, 200])
     words = [w for w, n in counts.items() for _ in range(n)]
     rng.shuffle(words)
     texts = [(i, " 7".join(words[i::40]).replace("a", "A", i)) for i in range(40)]
     docs = spark.createDataFrame(texts, "n long, text string").repartition(4)
-    found = spelling_variants(docs, least_letters=4, times=3).collect()
-    expected = variants({w: n for w, n in counts.items() if len(w) >= 4 and n >= 2}, 3)
+    found = spelling_variants(docs, least_letters=5, times=3).collect()
+    expected = variants({w: n for w, n in counts.items() if len(w) >= 5 and n >= 2}, 3)
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
     assert any(form and form != root for _, form, root, *_ in expected)
 
