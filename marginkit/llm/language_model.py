@@ -8,6 +8,12 @@ The filter is stored in ranges of hashes.  It is broadcast if its measured size
 allows; a larger one stays where it is and the texts' words and pairs are sent
 to the ranges instead, which gives the same levels.
 
+A filter sometimes takes an absent pair for one seen once, and a word can be
+followed by so many others that these mistakes would outweigh the pairs that are
+really there.  How often the filter errs is measured when it is filled.  A pair
+then raises a word's chance by no more than that error rate allows, and the
+chances after each word are brought back to a sum of one (``Smoothing``).
+
 The corpus is encoded once into blocks: a sorted dictionary of word hashes and
 one number per word.  Counting, filling the filter and scoring all read these
 blocks.  Exact word counts come back to each block, one packed row per block
@@ -37,6 +43,8 @@ WORD_BITS, KEY_BITS = 56, 48
 ENTRY_BITS = 10
 #: The cell with two of an entry's bits set, by the twelve hash bits that choose them.
 TWO_BITS = np.array([1 << (i & 63) | 1 << (i >> 6) for i in range(1 << 12)], dtype=np.uint64)
+#: Keys asked of each part of the filter to measure how often it errs.
+PROBES = 1 << 15
 #: Shares of the word model in the mixture; the best one is chosen by leaving each text's own counts out.
 MIXTURES = (0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
 
@@ -177,7 +185,8 @@ def _edges(buckets: int, bits: int) -> np.ndarray:
 def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
     """Corpus counts of every block's words, packed by block and range of hashes.
 
-    One more row per range has no block but the range's distinct words and tokens.
+    One more row per range has no block but the range's ``tokens`` and the number
+    of its words at each level of counts.
     """
     edges = _edges(buckets, WORD_BITS)
 
@@ -205,14 +214,17 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
                 "block": pa.array([*part.column("block").to_pylist(), None], pa.int64()),
                 "bucket": pa.array([part.column("bucket")[0].as_py()] * (len(words) + 1), pa.int32()),
                 "totals": pa.array([*totals, None], pa.binary()),
-                "distinct": pa.array([None] * len(words) + [int((count > 0).sum())], pa.int64()),
+                "spectrum": pa.array(
+                    [None] * len(words) + [np.bincount(np.searchsorted(LEVELS, count[count > 0], "right"))],
+                    pa.list_(pa.int64()),
+                ),
                 "tokens": pa.array([None] * len(words) + [int(count.sum())], pa.int64()),
             }
         )
 
     dealt = blocks.select("block", "words", "seen").mapInArrow(deal, "block long, bucket int, words binary, seen binary")
     return dealt.groupBy("bucket").applyInArrow(
-        total, "block long, bucket int, totals binary, distinct long, tokens long"
+        total, "block long, bucket int, totals binary, spectrum array<long>, tokens long"
     )
 
 
@@ -285,13 +297,23 @@ def fill_filter(blocks: DataFrame, buckets: int) -> DataFrame:
                 for place in places:
                     for bit in (place & np.uint64(63), place >> np.uint64(6)):
                         bits[64 * cell + bit.astype(np.int64)] = True
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"bucket": pa.array([part.column("bucket")[0].as_py()], pa.int32()), "cells": [packed]})
+        cells = np.packbits(bits, bitorder="little").view("<u8")
+        # What the filter says about keys that nobody entered.
+        level = Filter(cells, np.array([0, size])).level(_keys(np.arange(PROBES, dtype=np.uint64)))
+        return pa.table(
+            {
+                "bucket": pa.array([part.column("bucket")[0].as_py()], pa.int32()),
+                "cells": [cells.tobytes()],
+                "false_rate": [float((level > 0).mean())],
+                "false_count": [float(MIDDLES[level].mean())],
+            }
+        )
 
     dealt = blocks.mapInArrow(deal, "bucket int, size int, keys binary, count binary")
     stored = fresh_location(blocks.sparkSession, "count-filter")
-    dealt.groupBy("bucket").applyInArrow(fill, "bucket int, cells binary").write.parquet(stored)
-    return blocks.sparkSession.read.schema("bucket int, cells binary").parquet(stored)
+    schema = "bucket int, cells binary, false_rate double, false_count double"
+    dealt.groupBy("bucket").applyInArrow(fill, schema).write.parquet(stored)
+    return blocks.sparkSession.read.schema(schema).parquet(stored)
 
 
 def ask_filter(blocks: DataFrame, parts: DataFrame, buckets: int) -> DataFrame:
@@ -323,38 +345,86 @@ def ask_filter(blocks: DataFrame, parts: DataFrame, buckets: int) -> DataFrame:
     return answered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "levels"))).alias("levels"))
 
 
-def _mixed_scores(pair: np.ndarray, context: np.ndarray, word: np.ndarray, add_up) -> np.ndarray:
-    """Texts' summed log10 probabilities, one column for each share of the word model."""
-    # After a word that was never seen, only the word model speaks.
-    follows = np.where(context > 0, np.minimum(pair / np.maximum(context, 1), 1), word)
-    return np.stack([add_up(np.log10(share * word + (1 - share) * follows)) for share in MIXTURES], axis=1)
+class Smoothing(NamedTuple):
+    """Chances of the next word from the filter's counts, made to add up to one.
 
+    After a word seen c times, a pair seen k times should have a chance of k/c.
+    But a filter that reports a share e of the absent pairs can't tell more about
+    a word than 1/e times its plain chance; the smaller of the two counts.
+    ``total`` is what that adds up to over all next words, by c: the pairs that
+    are there, if next words are spread like words at large, and the mistakes.
+    """
 
-def score_corpus(
-    blocks: DataFrame, tokens_per_bucket: int = 1_500_000, broadcast_bytes: int = 256 << 20
-) -> DataFrame:
-    """Score every encoded document; see ``language_model_scores`` for the columns.
+    false_rate: float
+    total: np.ndarray
 
-    A filter of more than ``broadcast_bytes`` is not broadcast but asked range by range.
-    """
+    @classmethod
+    def of(cls, spectrum: dict[int, int], space: int, false_rate: float, false_count: float) -> Smoothing:
+        """``spectrum`` counts the vocabulary's words at each level of counts."""
+        rate = max(false_rate, 1e-9)
+        levels = np.array(sorted(spectrum), dtype=np.int64)
+        words = np.array([spectrum[k] for k in levels], dtype=np.float64)
+        chance = (MIDDLES[levels] + 1) / space
+        seen = np.maximum(MIDDLES[:, None], 1)
+        each = np.minimum(chance / rate, 1 / seen)
+        there = (words * chance * np.minimum(seen * chance / rate, 1)).sum(axis=1)
+        return cls(rate, there + false_count * (words * each).sum(axis=1))
+
+    def chances(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> Iterator[np.ndarray]:
+        """Each word's chance after the one before it, for each share of the word model."""
+        each = np.minimum(word / self.false_rate, 1 / np.maximum(context, 1))
+        # After a word that was never seen, only the word model speaks.
+        follows = np.where(context > 0, np.minimum(pair * each / np.interp(context, MIDDLES, self.total), 1), word)
+        for share in MIXTURES:
+            yield share * word + (1 - share) * follows
+
+
+class Model(NamedTuple):
+    """What was learned from the known texts: exact word counts, the filter, and how to read it."""
+
+    tokens: int
+    space: int
+    buckets: int
+    counted: DataFrame
+    parts: DataFrame
+    filled: int
+    smoothing: Smoothing
+
+
+def learn(blocks: DataFrame, tokens_per_bucket: int) -> Model:
+    """Count the words of ``blocks`` and fill the filter, both in ranges of about ``tokens_per_bucket`` tokens."""
     spark = blocks.sparkSession
     size = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = -(-size // tokens_per_bucket) or 1
     stored = fresh_location(spark, "word-counts")
     count_words(blocks, buckets).write.parquet(stored)
     counted = spark.read.parquet(stored)
-    vocabulary, tokens = counted.agg(
-        F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))
-    ).first()
+    tokens = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    levels = counted.select(F.posexplode("spectrum").alias("level", "words")).groupBy("level").agg(F.sum("words"))
+    spectrum = {level: words for level, words in levels.collect() if words}
+    space = tokens + sum(spectrum.values()) + 1
     parts = fill_filter(blocks, buckets)
-    small = (parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) <= broadcast_bytes
+    filled, *errors = parts.agg(F.sum(F.octet_length("cells")), F.avg("false_rate"), F.avg("false_count")).first()
+    smoothing = Smoothing.of(spectrum, space, *[e or 0.0 for e in errors])
+    return Model(tokens, space, buckets, counted, parts, filled or 0, smoothing)
+
+
+def score_corpus(
+    blocks: DataFrame, tokens_per_bucket: int = 1_500_000, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
+    """Score every encoded document; see ``language_model_scores`` for the columns.
+
+    A filter of more than ``broadcast_bytes`` is not broadcast but asked range by range.
+    """
+    spark = blocks.sparkSession
+    tokens, space, buckets, counted, parts, filled, smoothing = learn(blocks, tokens_per_bucket)
+    small = filled <= broadcast_bytes
     sent = spark.sparkContext.broadcast(Filter.of(parts.toArrow(), range(buckets))) if small else None
     totals = counted.where("block is not null").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "totals"))).alias("totals")
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space = tokens + vocabulary + 1
         for row in _rows(batches):
             block = Block.of(row)
             exact = np.concatenate([_numbers(t["totals"].as_buffer()) for t in row["totals"]])
@@ -364,6 +434,9 @@ def score_corpus(
             def add_up(values: np.ndarray, doc=doc, texts=texts) -> np.ndarray:
                 return np.bincount(doc, weights=values, minlength=texts)
 
+            def scores(own: np.ndarray, *counts: np.ndarray, add_up=add_up) -> np.ndarray:
+                return np.stack([add_up(np.log10(c) * own) for c in smoothing.chances(*counts)], axis=1)
+
             keys, of_word, of_pair = block.distinct_keys()
             if sent:
                 level = sent.value.level(keys)
@@ -374,14 +447,14 @@ def score_corpus(
             context, word = count[block.before], count[block.number]
             pair = MIDDLES[level[of_pair]] * (context > 0) * (word > 0)
             del keys, level, of_pair
-            full = _mixed_scores(pair, context, (word + 1) / space, add_up)
+            full = scores(np.True_, pair, context, (word + 1) / space)
             # The same without the text's own share in the counts, for the texts learned from.
             own = block.known
-            less = _mixed_scores(
+            less = scores(
+                own,
                 np.maximum(pair - own, 0),
                 np.maximum(context - own, 0),
                 (np.maximum(word - own, 0) + 1) / space,
-                lambda x, own=own, add_up=add_up: add_up(x * own),
             )
             yield pa.record_batch(
                 {

@@ -5,7 +5,18 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marginkit.llm.language_model import encode_corpus, language_model_scores, score_corpus
+from marginkit.llm.language_model import (
+    MIDDLES,
+    MIXTURES,
+    Block,
+    Filter,
+    _keys,
+    _rows,
+    encode_corpus,
+    language_model_scores,
+    learn,
+    score_corpus,
+)
 
 
 def tokens(text):
@@ -68,3 +79,25 @@ def test_nothing_to_learn_from(spark):
     for size in (1 << 20, -1):
         only = score_corpus(blocks, broadcast_bytes=size).collect()
         assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in only] == [(3, 0, 0, 0.0, 0.0)]
+
+
+def test_chances_of_all_next_words_add_up_to_one(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    blocks = encode_corpus(docs, F.lit(False))
+    model = learn(blocks, 1_500_000)
+    known = Filter.of(model.parts.toArrow(), range(model.buckets))
+    found = [Block.of(r) for r in _rows(iter(blocks.select("words", "numbers", "first", "held_out").toArrow().to_batches()))]
+    words, count = np.unique(np.concatenate([b.words[b.number] for b in found]), return_counts=True)
+    chance = (count + 1) / model.space
+    level = MIDDLES[known.level(_keys(words))]
+    rng = np.random.default_rng(1)
+    for low, high in ((1, 1), (2, 5), (50, 200), (1000, 10**9)):
+        sums = []
+        for at in rng.permutation(np.flatnonzero((count >= low) & (count <= high)))[:150]:
+            pair = MIDDLES[known.level(_keys(np.full_like(words, words[at]), words))]
+            chances = model.smoothing.chances(pair, np.full(len(words), level[at]), chance)
+            sums.append([c.sum() for c in chances])
+        assert np.abs(np.mean(sums, axis=0) - 1).max() < 0.2, (low, np.mean(sums, axis=0))
+        # Single words differ by whether common or rare ones follow them.
+        assert np.max(sums) < 2.5 and np.min(sums) > 0.6, (low, np.min(sums), np.max(sums))
+    assert len(MIXTURES) == len(sums[0])
