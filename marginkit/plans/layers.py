@@ -175,8 +175,17 @@ def profit_aggregate(enriched: DataFrame) -> DataFrame:
     )
 
 
-def summarized_lines(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Enriched profit at (Year, customer id, product id) grain, summed before the joins.
+def id_totals(raw: DataFrame, *keys) -> DataFrame:
+    """Exact profit and number of cleaned order rows per year, customer id and product id (and ``keys``)."""
+    return (
+        raw.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(*keys, F.year("order_date").alias("Year"), "customer_id", "product_id")
+        .agg(exact_sum(round_cents("profit")).alias("Profit"), F.count(F.lit(1)).alias("Lines"))
+    )
+
+
+def summarized_lines(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Enriched profit from ``id_totals``, summed before the joins.
 
     Exact sums distribute over the join, so grouping these rows by any
     dimension attributes gives the same totals as grouping the enriched lines.
@@ -184,11 +193,6 @@ def summarized_lines(raw: DataFrame, customers: DataFrame, products: DataFrame)
     year and product, so a shuffle join on the customer key moves aggregates,
     not raw lines.  Profit is an exact decimal; Lines counts enriched lines.
     """
-    totals = (
-        raw.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy(F.year("order_date").alias("Year"), "customer_id", "product_id")
-        .agg(exact_sum(round_cents("profit")).alias("Profit"), F.count(F.lit(1)).alias("Lines"))
-    )
     joined = join_dimensions(totals, [("customer_id", customers, "CustomerID"), ("product_id", products, "ProductID")])
     return joined.select(
         "Year", "CustomerID", "CustomerName", "Country", "Segment", "ProductID", "Category", "SubCategory",
@@ -206,7 +210,7 @@ def load_profit_basis(spark, base: str) -> DataFrame:
     products = enriched_products(inputs.product_list)
     if fits_broadcast(customers) and fits_broadcast(products):
         return with_year(enriched_orders(raw, customers, products))
-    return summarized_lines(raw, customers, products)
+    return summarized_lines(id_totals(raw), customers, products)
 
 
 def money_as_double(df: DataFrame, *columns: str) -> DataFrame:

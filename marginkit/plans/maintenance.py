@@ -4,27 +4,26 @@ and an incrementally merged profit aggregate.
 Winners are picked with ``max``/``min`` over a struct whose leading fields are
 the ordering keys, a plain grouped aggregation with map-side partial
 aggregation, so no group is sorted or collected in one task.  Stored tables
-keep one partition per workbook or load day: a run writes only what is new, and
-merging a file or day again replaces its partition.
+keep one partition per workbook or load month: a run writes only what is new,
+and merging a file or day again replaces its partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions.cleaning import as_double, exact_sum, utc_day
+from marginkit.functions.cleaning import as_double, month_start, utc_day
 from marginkit.plans.layers import (
     AGGREGATE_KEYS,
     LAYERS_SQL,
     enriched_customers,
     enriched_products,
-    order_lines,
+    id_totals,
     raw_orders,
-    with_year,
+    summarized_lines,
 )
 from marginkit.session import fresh_location
 from marginkit.sources.partitioned import PartitionedTable, is_one_of
@@ -51,10 +50,10 @@ CUSTOMER_ROWS = (
     "customer_id string, customer_name string, country string, segment string, "
     "exported_at timestamp, sheet_row int, sheet_file string"
 )
-#: Besides its totals, each day has one row with what they were computed from.
-DAY_TOTALS = (
-    "Year int, Category string, SubCategory string, CustomerName string, TotalProfit decimal(38,2), "
-    "source_rows long, newest_load timestamp, load_day date"
+#: A load month's profit totals, and one row for each of its days with what they were computed from.
+MONTH_TOTALS = (
+    "Year int, customer_id string, product_id string, Profit decimal(38,2), Lines long, "
+    "load_day date, source_rows long, newest_load timestamp, load_month date"
 )
 
 
@@ -109,7 +108,10 @@ def _same_attributes(a: str, b: str):
 
 
 def customer_versions(rows: DataFrame) -> DataFrame:
-    """Validity intervals: a row opens a version unless its attributes repeat the previous row's."""
+    """Validity intervals: a row opens a version unless its attributes repeat the previous row's.
+
+    ``version`` counts a customer's versions from 1.
+    """
     keyed = rows.where(F.col("customer_id").isNotNull())
     in_customer = Window.partitionBy("customer_id").orderBy(*EXPORT_ORDER)
     attrs = F.struct(*CUSTOMER_ATTRIBUTES)
@@ -124,57 +126,60 @@ def customer_versions(rows: DataFrame) -> DataFrame:
         F.col("exported_at").alias("valid_from"),
         following.alias("valid_to"),
         F.lead(F.lit(1)).over(in_customer).isNull().alias("is_current"),
-    )
-
-
-def daily_profit_partials(inputs: Inputs) -> DataFrame:
-    """Exact profit per UTC load day and aggregate group: each day's contribution."""
-    lines = order_lines(
-        raw_orders(inputs.order_records, keep=["loaded_at"]),
-        enriched_customers(inputs.customer_sheet),
-        enriched_products(inputs.product_list),
-    )
-    return (
-        with_year(lines)
-        .groupBy(*AGGREGATE_KEYS, utc_day("loaded_at").alias("load_day"))
-        .agg(exact_sum("Profit").cast("decimal(38,2)").alias("TotalProfit"))
+        F.row_number().over(in_customer).alias("version"),
     )
 
 
 def profit_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """Profit totals, one partition for each load day."""
-    return PartitionedTable(spark, location, DAY_TOTALS, "load_day")
-
-
-def _day_sources(orders: DataFrame) -> DataFrame:
-    """How many order rows each load day has, and when the newest was loaded."""
-    return orders.groupBy("load_day").agg(F.count("*").alias("source_rows"), F.max("loaded_at").alias("newest_load"))
+    """Profit totals by customer and product id, one partition for each load month."""
+    return PartitionedTable(spark, location, MONTH_TOTALS, "load_month")
 
 
-def merge_profit_days(table: PartitionedTable, inputs: Inputs, days: list | None = None) -> DataFrame:
+def merge_profit_days(
+    table: PartitionedTable, inputs: Inputs, days: list | None = None, months_at_once: int = 12
+) -> DataFrame:
     """Store the totals of new and changed load days, and return the aggregate of all stored days.
 
     A day has changed if its number of order rows or its newest load time has,
-    as when more files arrive on it; it is computed again from all its rows, so
-    ``inputs`` must hold them all.  Days named in ``days`` are computed again
-    instead, such as after rows were corrected in place.  A group whose every
-    profit so far is null keeps a null total.
+    as when more files arrive on it.  Its month is computed again from all the
+    month's rows, so ``inputs`` must hold them all.  Days named in ``days`` are
+    computed again instead, such as after rows were corrected in place.  Months
+    are stored in order, ``months_at_once`` with each write, so a run that stops
+    leaves the earliest ones, and the next run goes on from there.
+
+    Totals are kept by id and meet the customers and products of ``inputs`` when
+    they are read, so a new export changes the aggregate of all months as if it
+    were computed anew.  A group whose every profit is null has a null total.
     """
-    orders = inputs.order_records.withColumn("load_day", utc_day("loaded_at"))
-    pending = days
+    orders = inputs.order_records.withColumn("load_day", utc_day("loaded_at")).withColumn(
+        "load_month", month_start("load_day")
+    )
     if days is None:
-        found = _day_sources(orders)
+        found = _day_sources(orders).drop("load_month")
         stored = table.rows().where(F.col("source_rows").isNotNull()).select(found.columns)
-        pending = [row.load_day for row in found.subtract(stored).collect()]
-    if pending:
-        new = orders.where(is_one_of("load_day", pending))
-        if None not in pending:
-            # Lets the scan skip older files; a day's slack covers any session time zone.
-            new = new.where(F.col("loaded_at") >= F.lit(min(pending) - dt.timedelta(days=1)))
-        totals = daily_profit_partials(replace(inputs, order_records=new))
+        days = [row.load_day for row in found.subtract(stored).collect()]
+    months = sorted({day and day.replace(day=1) for day in days}, key=lambda month: (month is None, month))
+    for first in range(0, len(months), months_at_once):
+        part = months[first : first + months_at_once]
+        new = orders.where(is_one_of("load_month", part))
+        if None not in part:
+            # Lets the scan skip other files; a day's slack covers any session time zone.
+            new = new.where(F.col("loaded_at").between(part[0] - dt.timedelta(days=1), part[-1] + dt.timedelta(days=32)))
+        totals = id_totals(raw_orders(new, keep=["load_month"]), "load_month")
         table.replace(totals.unionByName(_day_sources(new), allowMissingColumns=True))
     totals = table.rows().where(F.col("source_rows").isNull())
-    return totals.groupBy(*AGGREGATE_KEYS).agg(F.sum("TotalProfit").cast("decimal(38,2)").alias("TotalProfit"))
+    totals = totals.groupBy("Year", "customer_id", "product_id").agg(
+        F.sum("Profit").alias("Profit"), F.sum("Lines").alias("Lines")
+    )
+    lines = summarized_lines(totals, enriched_customers(inputs.customer_sheet), enriched_products(inputs.product_list))
+    return lines.groupBy(*AGGREGATE_KEYS).agg(F.sum("Profit").cast("decimal(38,2)").alias("TotalProfit"))
+
+
+def _day_sources(orders: DataFrame) -> DataFrame:
+    """How many order rows each load day has, and when the newest was loaded."""
+    return orders.groupBy("load_month", "load_day").agg(
+        F.count("*").alias("source_rows"), F.max("loaded_at").alias("newest_load")
+    )
 
 
 def order_dedup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -190,7 +195,7 @@ def customer_upsert_job(spark: SparkSession, base: str, location: str | None = N
 def customer_history_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Merge new customer workbooks as above; every version of each customer."""
     table = customer_table(spark, location or fresh_location(spark, "customers"))
-    return customer_versions(merge_customer_files(table, read_table(spark, base, CUSTOMER_SHEET)))
+    return customer_versions(merge_customer_files(table, read_table(spark, base, CUSTOMER_SHEET))).drop("version")
 
 
 def profit_aggregate_merge_job(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:

@@ -155,7 +155,7 @@ def test_summed_lines_give_the_same_reports(tables):
     orders, customers, products = tables
     raw = layers.raw_orders(orders)
     dims = layers.enriched_customers(customers), layers.enriched_products(products)
-    summed = layers.summarized_lines(raw, *dims)
+    summed = layers.summarized_lines(layers.id_totals(raw), *dims)
     lines = layers.with_year(layers.enriched_orders(raw, *dims))
     for name in EXPECTED:
         assert reports.report(summed, name, measure="Profit").collect() == reports.report(

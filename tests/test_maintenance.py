@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marginkit.plans import layers, maintenance
@@ -122,3 +123,47 @@ def test_rows_that_arrive_later_on_a_merged_day_enter_the_totals(spark, tmp_path
         written = _files(tmp_path)
         maintenance.merge_profit_days(table, inputs)
         assert _files(tmp_path) == written  # an unchanged day is not written again
+
+
+def test_a_new_export_changes_the_totals_of_days_merged_before(spark, tmp_path):
+    orders, customers, products = golden_tables(spark)
+    orders = orders.withColumn("loaded_at", F.lit(_t(1)))
+    table = maintenance.profit_table(spark, str(tmp_path))
+    before = _sorted(maintenance.merge_profit_days(table, Inputs(orders, customers, products)))
+    written = _files(tmp_path)
+    # The next export repeats all customers under new names, and one product moves.
+    renamed = customers.withColumn("customer_name", F.concat("customer_name", F.lit(" II")))
+    customers = customers.unionByName(renamed)
+    products = products.withColumn("category", F.lit("Everything"))
+    after = _sorted(maintenance.merge_profit_days(table, Inputs(orders, customers, products)))
+    expected = layers.profit_aggregate(
+        layers.enriched_orders(
+            layers.raw_orders(orders), layers.enriched_customers(customers), layers.enriched_products(products)
+        )
+    )
+    assert after == _sorted(expected) != before
+    assert _files(tmp_path) == written
+
+
+def test_a_stopped_run_leaves_the_earliest_months(spark, tmp_path, monkeypatch):
+    orders, customers, products = golden_tables(spark)
+    orders = orders.withColumn("loaded_at", F.timestamp_seconds(F.col("row_id") % 5 * 86_400 * 40))
+    table = maintenance.profit_table(spark, str(tmp_path / "stopped"))
+    inputs = Inputs(orders, customers, products)
+    replace, written = type(table).replace, []
+
+    def stop_after_two(self, rows):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        replace(self, rows)
+        written.append(1)
+
+    monkeypatch.setattr(type(table), "replace", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        maintenance.merge_profit_days(table, inputs, months_at_once=1)
+    stored = sorted({r.load_month for r in table.rows().collect()})
+    every = sorted({r[0] for r in orders.select(F.trunc("loaded_at", "month")).collect()})
+    assert len(stored) == 2 and stored == every[:2]
+    monkeypatch.setattr(type(table), "replace", replace)
+    whole = maintenance.merge_profit_days(maintenance.profit_table(spark, str(tmp_path / "other")), inputs)
+    assert _sorted(maintenance.merge_profit_days(table, inputs)) == _sorted(whole)

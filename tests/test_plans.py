@@ -6,13 +6,26 @@ import io
 import pytest
 
 from marginkit.operators import joins
-from marginkit.plans import breakdowns, customers, estimates, feed, layers, maintenance, products, quality, reports
+from marginkit.plans import (
+    breakdowns,
+    customer_changes,
+    customers,
+    estimates,
+    feed,
+    key_repair,
+    layers,
+    maintenance,
+    products,
+    quality,
+    reports,
+)
 from marginkit.sources.json_orders import scan_json
 
 # Operators that would mean a Cartesian product or rows evaluated in Python.
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"]
 
 MODULES = [layers, reports, breakdowns, customers, products, quality, maintenance, feed, estimates]
+MODULES += [customer_changes, key_repair]
 STORING = {"customer_upsert_job", "customer_history_job", "profit_aggregate_merge_job"}
 
 
