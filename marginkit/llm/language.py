@@ -142,16 +142,18 @@ def train_languages(
     rows_per_language: int = 1500,
     families: Mapping[str, list[str]] = FAMILIES,
 ) -> LanguageModel | None:
-    """Fit on a sample of about ``rows_per_language`` whole texts of each labelled language.
+    """Fit on a sample of about ``rows_per_language`` different whole texts of each labelled language.
 
     The sample is drawn by a hash of the text, so a rerun draws the same one.
-    Rows without a language or without letters are not used; with no usable
+    Copies count once, so that a text with many of them neither fills the sample
+    nor keeps a language out of it.  Rows without a language or without letters are not used; with no usable
     row there is no model.
     """
     usable = labelled.select(F.col(language_column).cast("string").alias("lang"), _padded(text_column)).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    counts = {r["lang"]: r["texts"] for r in usable.groupBy("lang").agg(texts.alias("texts")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
@@ -162,7 +164,7 @@ def train_languages(
             x = profiles(batch.column(1)).astype("<f2")
             yield pa.record_batch({"lang": batch.column(0), "x": pa.array([v.tobytes() for v in x], pa.binary())})
 
-    sample = usable.where(drawn).mapInArrow(measure, "lang string, x binary").toArrow()
+    sample = usable.where(drawn).distinct().mapInArrow(measure, "lang string, x binary").toArrow()
     names = np.array(sample.column("lang").to_pylist(), dtype=object)
     x = np.frombuffer(b"".join(sample.column("x").to_pylist()), "<f2").reshape(len(names), BINS).astype(np.float32)
     family_of = {language: family for family, members in families.items() for language in members}

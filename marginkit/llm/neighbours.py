@@ -159,7 +159,8 @@ def build_index(
     """Store one graph per shard in the shared folder; every usable vector is in one.
 
     Equal vectors are one point that lists its ``copies`` smallest ids, which is
-    all that an answer of ``copies - 1`` neighbours can hold.
+    all that an answer of ``copies - 1`` neighbours can hold.  The index knows
+    that number and refuses to be asked for more.
     """
     spark = table.sparkSession
     vectors = _vectors(table, id_column, vector_column)
@@ -188,6 +189,7 @@ def build_index(
         return pa.table(
             {
                 "size": pa.array([size], pa.int32()),
+                "copies": pa.array([copies], pa.int32()),
                 "points": [points.astype("<f8").tobytes()],
                 "lifted": [lifted.astype("<f4").tobytes()],
                 "edges": [graph.edges.astype("<i4").tobytes()],
@@ -197,7 +199,7 @@ def build_index(
         )
 
     stored = fresh_location(spark, "vector-graphs")
-    schema = "size int, points binary, lifted binary, edges binary, ids binary, owned binary"
+    schema = "size int, copies int, points binary, lifted binary, edges binary, ids binary, owned binary"
     few.select("id", "vector", "size", F.pmod("name", F.lit(shards)).alias("shard")).groupBy(
         "size", "shard"
     ).applyInArrow(build, schema).write.parquet(stored)
@@ -221,6 +223,9 @@ def nearest(
     many components.  Queries travel to the shards in blocks of ``block_rows``.
     """
     spark = index.sparkSession
+    copies = index.agg(F.min("copies")).first()[0]
+    if copies is not None and neighbours >= copies:
+        raise ValueError(f"this index answers at most {copies - 1} neighbours; build one with copies={neighbours + 1}")
     asked = _vectors(queries, id_column, vector_column)
     blocks = -(-asked.count() // block_rows) or 1
     found = None

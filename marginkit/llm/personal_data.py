@@ -38,6 +38,7 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _TELLING = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
+_BREAK = "\n"
 Span = tuple[str, int, int]
 
 
@@ -225,6 +226,37 @@ def train_field(labelled: Sequence[tuple[str, Sequence[Span]]]) -> Field | None:
     return fit_field(stretches, labels) if stretches else None
 
 
+def _line(text: str, words: Sequence[tuple[int, int]], k: int) -> str:
+    """What stands between a word and the one before it, with every line break written alike."""
+    return text[words[k - 1][1] : words[k][0]].replace("\r", _BREAK)
+
+
+def _trimmed(kind: str, text: str, start: int, end: int) -> Span | None:
+    """A stretch without punctuation around it, if it can be data of this kind."""
+    while start < end and not (text[start].isalnum() or text[start] in "+("):
+        start += 1
+    while start < end and not text[end - 1].isalnum():
+        end -= 1
+    body = text[start:end]
+    fits = PATTERNS[kind].fullmatch(body) if kind in ("email", "ip") else not re.search("[^\\W\\d]", body)
+    return (kind, start, end) if fits and plausible(kind, body) else None
+
+
+def _split(kind: str, text: str, words: Sequence[tuple[int, int]]) -> Iterator[Span]:
+    """The data in neighbouring words of one kind: all words together, or else one piece after the other."""
+    if whole := _trimmed(kind, text, words[0][0], words[-1][1]):
+        yield whole
+        return
+    k = 0
+    while k < len(words):
+        # No piece has more words than the longest number has digits.
+        ends = range(k, min(k + 19, len(words)))
+        piece, last = next(((s, j) for j in ends if (s := _trimmed(kind, text, words[k][0], words[j][1]))), (None, k))
+        if piece:
+            yield piece
+        k = last + 1
+
+
 def find_spans(texts: Sequence[str], field: Field | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the pattern spans and the spans that only the model found."""
     found: list[tuple[list[Span], list[Span]]] = [([], []) for _ in texts]
@@ -236,21 +268,14 @@ def find_spans(texts: Sequence[str], field: Field | None) -> list[tuple[list[Spa
                 stretches += _stretches(number, text)
     for stretch, labels in zip(stretches, field.decode(stretches) if field else [], strict=True):
         text, (known, added) = texts[stretch.text], found[stretch.text]
+        free = [not any(a < end and start < b for _, a, b in known) for start, end in stretch.words]
         k = 0
         while k < len(labels):
             j = k + 1
-            while j < len(labels) and labels[j] == labels[k]:
+            while j < len(labels) and labels[j] == labels[k] and free[j] and _BREAK not in _line(text, stretch.words, j):
                 j += 1
-            if labels[k]:
-                kind, (start, end) = KINDS[labels[k] - 1], (stretch.words[k][0], stretch.words[j - 1][1])
-                while start < end and not (text[start].isalnum() or text[start] in "+("):
-                    start += 1
-                while start < end and not text[end - 1].isalnum():
-                    end -= 1
-                body = text[start:end]
-                fits = PATTERNS[kind].fullmatch(body) if kind in ("email", "ip") else not re.search("[^\\W\\d]", body)
-                if fits and plausible(kind, body) and not any(a < end and start < b for _, a, b in known):
-                    added.append((kind, start, end))
+            if labels[k] and free[k]:
+                added += _split(KINDS[labels[k] - 1], text, stretch.words[k:j])
             k = j
     return found
 
@@ -258,9 +283,10 @@ def find_spans(texts: Sequence[str], field: Field | None) -> list[tuple[list[Spa
 def label_sample(docs: DataFrame, text_column: str = "text", most_rows: int = 1500) -> list[tuple[str, list[Span]]]:
     """A small labelled table from about ``most_rows`` texts with a digit or ``@``.
 
-    Patterns give the labels.  Every phone number and card is also shown in a
-    form that the patterns don't know (without the country code, with dots
-    between the groups), so that the model learns the shape and not the rule.
+    Patterns give the labels.  Every phone number and card is also shown in forms
+    that the patterns don't know (without the country code, as one number, with
+    spaces or dots between the groups), so that the model learns shapes and not
+    the rule.
     """
     telling = docs.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = most_rows / max(telling.count(), 1)
@@ -270,11 +296,15 @@ def label_sample(docs: DataFrame, text_column: str = "text", most_rows: int = 15
         spans = pattern_spans(text)
         table.append((text, spans))
         for kind, start, end in spans:
-            body = text[start:end]
-            other = re.sub(r"^\+\d+[ .-]*", "", body) if kind == "phone" else ".".join(re.findall(r"\d{1,4}", body))
-            if kind in ("phone", "card") and other != body:
-                before, after = text[max(0, start - 60) : start], text[end : end + 60]
-                if not _TELLING.search(before + after):
+            if kind not in ("phone", "card"):
+                continue
+            body, groups = text[start:end], re.findall(r"\d{1,4}", text[start:end])
+            local = re.sub(r"^\+\d+[ .-]*", "", body)
+            parts = re.findall(r"\d+", local)
+            others = [local, "".join(parts), " ".join(parts), ".".join(parts)] if kind == "phone" else [".".join(groups)]
+            before, after = text[max(0, start - 60) : start], text[end : end + 60]
+            if not _TELLING.search(before + after):
+                for other in sorted({o for o in others if o != body and plausible(kind, o)}):
                     table.append((before + other + after, [(kind, len(before), len(before) + len(other))]))
     return table
 
@@ -324,7 +354,7 @@ def mask_personal_data(docs: DataFrame, field: Field | None, text_column: str =
         return "".join([*parts, text[end:]]) if spans else text
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, text_column):
             texts = batch.column(at).to_pylist()
             found = find_spans([t or "" for t in texts], sent.value)
             new = pa.array([masked(t, a + b) for t, (a, b) in zip(texts, found, strict=True)], batch.schema[at].type)

@@ -111,11 +111,17 @@ def fit_grades(
 def train_grades(rated: DataFrame, grades: int = 3, most_rows: int = 20_000) -> GradeModel | None:
     """Fit on about ``most_rows`` rated whole texts (columns ``text`` and ``grade``, from 0).
 
+    Each grade may fill its part of that number.  Copies count once, so that a
+    text with many of them neither fills the sample nor keeps a grade out of it.
     Rows without a grade are not used; without any rated row there is no model.
     """
     usable = rated.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("grade").cast("int"))
     usable = usable.where(F.col("grade").between(0, grades - 1))
-    share = most_rows / max(usable.count(), 1)
+    texts = usable.groupBy("grade").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    counts = {r.grade: r.texts for r in texts.collect()}
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(x) for g, n in counts.items() for x in (g, min(1.0, most_rows / grades / n))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -123,12 +129,10 @@ def train_grades(rated: DataFrame, grades: int = 3, most_rows: int = 20_000) ->
             lists = [feature[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
             yield pa.record_batch({"grade": batch.column(1), "features": pa.array(lists, pa.binary())})
 
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("grade")] * 1_000_000).distinct()
     rows = sorted(
         (r.grade, bytes(r.features)) for r in drawn.mapInArrow(measure, "grade int, features binary").collect()
     )
-    if not rows:
-        return None
     parts = [np.frombuffer(f, "<i4") for _, f in rows]
     first = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
     return fit_grades(np.concatenate(parts).astype(np.int64), first, np.array([g for g, _ in rows]), grades)

@@ -30,6 +30,14 @@ def test_texts_get_their_language_whatever_stands_beside_them(spark):
         assert next(p for i, p, _ in found if i == "letter") != "und"
 
 
+def test_copies_neither_fill_the_sample_nor_hide_a_language(spark):
+    copied = [("c", SAMPLES["de"], "de")] * 6000
+    known = spark.createDataFrame(copied + [r for r in rows(200) if r[2] == "en"], "doc_id string, text string, lang string")
+    model = train_languages(known, rows_per_language=100)
+    asked = spark.createDataFrame([("de", SAMPLES["de"]), ("en", SAMPLES["en"])], "doc_id string, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {"de": "de", "en": "en"}
+
+
 def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert train_languages(none) is None

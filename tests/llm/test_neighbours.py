@@ -46,3 +46,11 @@ def test_recall_on_stored_embeddings(spark, data_dir):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(build_index(none), none).count() == 0
+
+
+def test_more_neighbours_than_the_index_keeps_copies_are_refused(spark):
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="at most 20"):
+        nearest(build_index(table), table, neighbours=50)
+    found = nearest(build_index(table, copies=51), table.where("vec_id = 0"), neighbours=50).collect()
+    assert sorted(r.vec_id for r in found) == list(range(1, 51))

@@ -53,6 +53,20 @@ def test_the_model_adds_what_patterns_miss_and_keeps_the_rest(spark):
     assert masked[4].text.endswith("plain <email>") and masked[1].known == "k"
 
 
+def test_neighbouring_numbers_are_found_one_by_one(spark):
+    field = trained(spark)
+    # Made-up numbers, one per line, in a row, and beside one that the pattern knows.
+    for text, wanted in [
+        ("(555) 555-0142\n(555) 555-0143", ["555) 555-0142", "555) 555-0143"]),
+        ("call (555) 555-0142 (555) 555-0143 now", ["555) 555-0142", "555) 555-0143"]),
+        (f"{PHONE}\n(555) 555-0143", ["555) 555-0143"]),
+        ("phone: 5555550142", ["5555550142"]),
+        ("call 555 555 0142 now", ["555 555 0142"]),
+    ]:
+        ((_, added),) = find_spans([text], field)
+        assert [text[a:b].lstrip("(") for kind, a, b in added if kind == "phone"] == wanted, text
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert train_field(label_sample(none)) is None

@@ -1,4 +1,6 @@
-from marginkit.llm.quality import document_quality, grade_documents, train_grades
+from pyspark.sql import functions as F
+
+from marginkit.llm.quality import grade_documents, rated_documents, train_grades
 
 
 def test_grades_follow_telling_words(spark):
@@ -20,9 +22,21 @@ def test_without_ratings_or_rows(spark):
     assert grade_documents(none, None, 2).count() == 0
 
 
-def test_stored_labels_are_learned(spark, data_dir):
+def test_copies_neither_fill_the_sample_nor_hide_a_grade(spark):
+    rows = [("awful thing", 0)] * 6000
+    rows += [(f"{word} w{i} and w{i * 7 % 90}", grade) for word, grade in (("awful", 0), ("fine", 2)) for i in range(90)]
+    model = train_grades(spark.createDataFrame(rows, "text string, grade int"), most_rows=150)
+    asked = spark.createDataFrame([(1, "awful thing"), (2, "fine w3 and w21")], "doc_id long, text string")
+    found = {r.doc_id: r.expected_grade for r in grade_documents(asked, model, wanted=2).collect()}
+    assert found[1] + 0.3 < found[2]
+
+
+def test_grades_of_texts_not_learned_from(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    found = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    good = found.where("quality = 1 and toxic = 0").selectExpr("avg(int(selected))").first()[0]
-    bad = found.where("quality = 0 or toxic = 1").selectExpr("avg(int(selected))").first()[0]
-    assert good > 0.95 and bad < 0.05
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rated = rated_documents(docs, labels).withColumn("held", F.xxhash64("text") % 4 == 0)
+    model = train_grades(rated.where("not held"))
+    found = grade_documents(rated.where("held"), model, wanted=2).join(labels, "doc_id")
+    selected = F.avg((F.col("tail_probability") >= 0.5).cast("int"))
+    assert found.where("quality = 1 and toxic = 0").select(selected).first()[0] > 0.93
+    assert found.where("quality = 0 or toxic = 1").select(selected).first()[0] < 0.1
