@@ -7,7 +7,7 @@ it starts from the postings of the run's rarest word in the corpus, shifts them
 to where the run would begin, and intersects with the equally shifted postings
 of the next rarest words.  With no slack the intersection is an exact phrase;
 with some slack each word may stand a few places off, which finds passages with
-words inserted or left out.
+words inserted between their own.
 
 Each segment is searched where it is stored, so no posting list of a frequent
 word ever meets in one task, and an index can be searched again for new items.
