@@ -12,6 +12,7 @@ from marginkit.plans import (
     customers,
     estimates,
     feed,
+    intake,
     key_repair,
     layers,
     maintenance,
@@ -25,7 +26,7 @@ from marginkit.sources.json_orders import scan_json
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"]
 
 MODULES = [layers, reports, breakdowns, customers, products, quality, maintenance, feed, estimates]
-MODULES += [customer_changes, key_repair]
+MODULES += [customer_changes, intake, key_repair]
 STORING = {"customer_upsert_job", "customer_history_job", "profit_aggregate_merge_job"}
 
 
