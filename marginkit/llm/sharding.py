@@ -7,11 +7,16 @@ histograms that zoom in on the bin with the median, so no rows are sorted or
 collected.  Every dimension is a function of the text, so equal texts share a
 leaf.  A text whose copies fill a good part of a shard can't be split; such
 texts are placed first, and the tree fills up what they leave.
+
+Every level stores each row's node, and the splits travel to the rows as a small
+table, so that plans stay as short for thousands of leaves as for two.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import heapq
+import json
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,92 +43,109 @@ def _dimensions(text: Column) -> dict[str, Column]:
     }
 
 
-class Node(NamedTuple):
-    """Some of the leaves, as far as the tree has been split."""
+def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of few rows that the plan itself carries."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
+def _place_heavy(weights: list[tuple[int, int]], leaves: int, total: int) -> tuple[list[dict], list[float]]:
+    """A leaf for each heavy text, and the bytes each leaf may still take so that all end up level."""
+    emptiest = [(0, leaf) for leaf in range(leaves)]
+    where = []
+    for key, weight in sorted(weights, key=lambda x: (-x[1], x[0])):
+        placed, leaf = emptiest[0]
+        heapq.heapreplace(emptiest, (placed + weight, leaf))
+        where.append({"text_key": key, "leaf": leaf})
+    emptiest.sort()
+    rest, level = total - sum(placed for placed, _ in emptiest), 0.0
+    taken = list(accumulate(placed for placed, _ in emptiest))
+    for k in range(leaves, 0, -1):
+        level = (rest + taken[k - 1]) / k
+        if level >= emptiest[k - 1][0]:
+            break
+    capacity = [0.0] * leaves
+    for placed, leaf in emptiest:
+        capacity[leaf] = max(0.0, level - placed)
+    return where, capacity
 
-    leaves: tuple[int, ...]
-    inside: Column
 
+def _medians(placed: DataFrame, aims: dict[int, float], exact: float) -> dict[int, int]:
+    """For each node the position below which about ``aims`` of its weight lies.
 
-def _levels_of(capacity: dict[int, float], heavy: list[tuple], total: float) -> dict[int, float]:
-    """Bytes that the tree may still put into each leaf, so that all leaves end up level."""
-    placed = {leaf: 0.0 for leaf in capacity}
-    where = {}
-    for key, weight in sorted(heavy, key=lambda x: (-x[1], x[0])):
-        leaf = min(placed, key=lambda x: (placed[x], x))
-        placed[leaf] += weight
-        where[key] = leaf
-    rest = total - sum(placed.values())
-    open_leaves = sorted(placed, key=placed.get)
-    level = 0.0
-    for k in range(len(open_leaves), 0, -1):
-        level = (rest + sum(placed[x] for x in open_leaves[:k])) / k
-        if level >= placed[open_leaves[k - 1]]:
-            break
-    capacity.update({leaf: max(0.0, level - placed[leaf]) for leaf in placed})
-    return where
-
-
-def _split(rows: DataFrame, nodes: list[Node], capacity: dict[int, float], names: list[str], exact: float) -> list[Node]:
-    """Halve every node that has several leaves, along its widest dimension."""
-    wide = [n for n in nodes if len(n.leaves) > 1]
-    number = F.coalesce(*[F.when(n.inside, F.lit(k)) for k, n in enumerate(wide)])
-    placed = rows.withColumn("node", number).where("node is not null")
-    whole = rows.agg(*[F.max(n) - F.min(n) for n in names]).first()
-    extent = {
-        r.node: r
-        for r in placed.groupBy("node").agg(*[f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.min, F.max)]).collect()
-    }
-    places, aims = [], []
-    for k, node in enumerate(wide):
-        own = extent.get(k)
-        spread = [((own[f"max_{n}"] - own[f"min_{n}"]) / w if own and w else 0.0) for n, w in zip(names, whole, strict=True)]
-        name = names[spread.index(max(spread))]
-        low, high = (own[f"min_{name}"], own[f"max_{name}"]) if own else (0.0, 0.0)
-        step = F.floor((F.col(name) - F.lit(low)) / F.lit((high - low) or 1.0) * (_LEVELS - 1)).cast("long")
-        # Ties in the dimension are ordered by the text's hash.
-        places.append(F.shiftleft(step, 32) + F.col("text_key").bitwiseAND(F.lit((1 << 32) - 1)))
-        half = node.leaves[: len(node.leaves) // 2]
-        aims.append(sum(capacity[x] for x in half) / (sum(capacity[x] for x in node.leaves) or 1.0))
-    position = F.coalesce(*[F.when(F.col("node") == k, p) for k, p in enumerate(places)])
-    placed = placed.select("node", "weight", position.alias("position"))
-    total = {r.node: r[1] for r in placed.groupBy("node").agg(F.sum("weight")).collect()}
-    ranges = {k: (0, _LEVELS << 32, 0) for k in range(len(wide))}
-    done: dict[int, int] = {k: 0 for k in ranges if k not in total}
-    while len(done) < len(wide):
-        live = [k for k in ranges if k not in done]
-        width = {k: max(1, -(-(ranges[k][1] - ranges[k][0]) // BINS)) for k in live}
-        inside = [
-            F.when(
-                (F.col("node") == k) & (F.col("position") >= ranges[k][0]) & (F.col("position") < ranges[k][1]),
-                F.floor((F.col("position") - ranges[k][0]) / width[k]),
-            )
-            for k in live
+    Every round counts weight in bins of the range that holds the aim, and goes
+    on in the bin where it is reached, until that bin weighs little.
+    """
+    cuts = dict.fromkeys(aims, 0)
+    open_nodes = {node: (0, _LEVELS << 32, 0) for node in aims}
+    so_far = Window.partitionBy("node").orderBy("bin")
+    while open_nodes:
+        ranges = [
+            {"node": node, "low": low, "width": max(1, -(-(high - low) // BINS)), "before": before, "aim": aims[node]}
+            for node, (low, high, before) in open_nodes.items()
         ]
-        bins = placed.withColumn("bin", F.coalesce(*inside)).where("bin is not null").groupBy("node", "bin")
-        found: dict[int, list] = {k: [] for k in live}
-        for r in bins.agg(F.sum("weight").alias("weight")).collect():
-            found[r.node].append((int(r.bin), r.weight))
-        for k in live:
-            low, high, before = ranges[k]
-            aim = aims[k] * total[k]
-            done[k] = high
-            for at, weight in sorted(found[k]):
-                if before + weight >= aim:
-                    start = low + at * width[k]
-                    if weight <= exact or width[k] == 1:
-                        done[k] = start if aim - before < before + weight - aim else start + width[k]
-                    else:
-                        del done[k]
-                        ranges[k] = (start, start + width[k], before)
-                    break
-                before += weight
-    out = [n for n in nodes if len(n.leaves) == 1]
-    for k, node in enumerate(wide):
-        middle = len(node.leaves) // 2
-        left = places[k] < F.lit(done[k])
-        out += [Node(node.leaves[:middle], node.inside & left), Node(node.leaves[middle:], node.inside & ~left)]
-    return out
+        table = _small_table(placed.sparkSession, ranges, "node int, low long, width long, before long, aim double")
+        reached = (
+            placed.join(F.broadcast(table), "node")
+            .withColumn("bin", F.floor((F.col("position") - F.col("low")) / F.col("width")))
+            .where((F.col("position") >= F.col("low")) & (F.col("bin") < BINS))
+            .groupBy("node", "low", "width", "before", "aim", "bin")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("upto", F.col("before") + F.sum("weight").over(so_far))
+            .where("upto >= aim")
+            .groupBy("node", "low", "width", "aim")
+            .agg(F.min(F.struct("bin", "weight", "upto")).alias("at"))
+        )
+        # A node without rows is in no answer and needs no cut.
+        answers = reached.collect()
+        open_nodes = {}
+        for r in answers:
+            start, before = r.low + r.at.bin * r.width, r.at.upto - r.at.weight
+            if r.at.weight > exact and r.width > 1:
+                open_nodes[r.node] = (start, start + r.width, before)
+            else:
+                cuts[r.node] = start if r.aim - before < r.at.upto - r.aim else start + r.width
+    return cuts
+
+
+def _split(rows: DataFrame, ends: dict[int, int], capacity: list[float], names: list[str], exact: float) -> DataFrame:
+    """Halve every node that has several leaves, along its widest dimension.
+
+    A node is named for its first leaf, and ``ends`` says where its leaves end.
+    """
+    extents = [f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.min, F.max)]
+    found = {r.node: r for r in rows.groupBy("node").agg(F.sum("weight").alias("weight"), *extents).collect()}
+    whole = {
+        n: max(r[f"max_{n}"] for r in found.values()) - min(r[f"min_{n}"] for r in found.values()) if found else 0.0
+        for n in names
+    }
+    splits, aims = [], {}
+    for node, end in list(ends.items()):
+        if end - node == 1:
+            continue
+        middle = (node + end) // 2
+        ends.update({node: middle, middle: end})
+        if node not in found:
+            continue
+        own = found[node]
+        name = max(names, key=lambda n: (own[f"max_{n}"] - own[f"min_{n}"]) / (whole[n] or 1.0))
+        low = own[f"min_{name}"]
+        extent = (own[f"max_{name}"] - low) or 1.0
+        splits.append({"node": node, "middle": middle, "dimension": names.index(name), "least": low, "extent": extent})
+        aims[node] = own.weight * sum(capacity[node:middle]) / (sum(capacity[node:end]) or 1.0)
+    spark = rows.sparkSession
+    table = _small_table(spark, splits, "node int, middle int, dimension int, least double, extent double")
+    value = F.get(F.array(*names), F.col("dimension"))
+    step = F.floor((value - F.col("least")) / F.col("extent") * (_LEVELS - 1)).cast("long")
+    # Ties in the dimension are ordered by the text's hash.
+    position = F.shiftleft(step, 32) + F.col("text_key").bitwiseAND(F.lit((1 << 32) - 1))
+    placed = rows.join(F.broadcast(table), "node", "left").withColumn("position", position)
+    cuts = _medians(placed.where("middle is not null").select("node", "position", "weight"), aims, exact)
+    cut = _small_table(spark, [{"node": n, "cut": c} for n, c in cuts.items()], "node int, cut long")
+    stored = fresh_location(spark, "tree-level")
+    placed.join(F.broadcast(cut), "node", "left").withColumn(
+        "node", F.when(F.col("position") >= F.col("cut"), F.col("middle")).otherwise(F.col("node"))
+    ).select(rows.columns).write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def kd_shards(
@@ -159,18 +181,15 @@ def kd_shards(
     share = total / leaves
     # At most leaves / HEAVY texts can weigh that much.
     heavy = rows.groupBy("text_key").agg(F.sum("weight").alias("weight")).where(F.col("weight") > F.lit(HEAVY * share))
-    capacity = dict.fromkeys(range(leaves), share)
-    where = _levels_of(capacity, [tuple(r) for r in heavy.collect()], total)
-    light = rows.where(~F.col("text_key").isin(list(where))) if where else rows
-    nodes = [Node(tuple(range(leaves)), F.lit(True))]
-    while any(len(n.leaves) > 1 for n in nodes):
-        nodes = _split(light, nodes, capacity, names, exact=share / 1000)
-    leaf = F.coalesce(*[F.when(n.inside, F.lit(n.leaves[0])) for n in nodes])
-    if where:
-        fixed = F.create_map(*[F.lit(x) for pair in where.items() for x in pair])
-        leaf = F.coalesce(F.try_element_at(fixed, F.col("text_key")), leaf)
+    where, capacity = _place_heavy([tuple(r) for r in heavy.collect()], leaves, total)
+    fixed = F.broadcast(_small_table(spark, where, "text_key long, leaf int"))
+    tree = rows.join(fixed, "text_key", "left_anti").withColumn("node", F.lit(0))
+    ends = {0: leaves}
+    while any(end - node > 1 for node, end in ends.items()):
+        tree = _split(tree, ends, capacity, names, exact=share / 1000)
+    placed = rows.join(fixed, "text_key").withColumnRenamed("leaf", "node").select(tree.columns).unionByName(tree)
     blocks = -(-count // block_rows) or 1
-    sharded = rows.select("id", "weight", "text_crc32", leaf.cast("int").alias("shard")).withColumn(
+    sharded = placed.select("id", "weight", "text_crc32", F.col("node").alias("shard")).withColumn(
         "block", F.pmod(F.xxhash64("id"), F.lit(blocks))
     )
     earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,3 +44,11 @@ def test_no_rows(spark):
 def test_stored_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     check(document_shards(spark, f"{data_dir}/sf0.01").collect(), [tuple(r) for r in docs], 8, 0.03)
+
+
+def test_a_thousand_leaves(spark):
+    rng = random.Random(3)
+    texts = [(i, "a b\n" * rng.randint(1, 60) + str(i)) for i in range(60_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    total = sum(len(t) + 1 for _, t in texts)
+    check(kd_shards(docs, shards=None, target_bytes=-(-total // 1000)).collect(), texts, 1000, 0.1)
