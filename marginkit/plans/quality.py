@@ -196,6 +196,7 @@ ORDER_VALUE_COLUMNS = [
 
 def duplicate_deliveries(order_records: DataFrame) -> DataFrame:
     """Row ids delivered more than once, and whether the copies are identical."""
+    values = F.struct(*ORDER_VALUE_COLUMNS)
     return (
         order_records.groupBy("row_id")
         .agg(
@@ -203,7 +204,8 @@ def duplicate_deliveries(order_records: DataFrame) -> DataFrame:
             F.countDistinct("source_file").alias("files"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.countDistinct(F.struct(*ORDER_VALUE_COLUMNS)).alias("_versions"),
+            F.min(values).alias("_least"),
+            F.max(values).alias("_most"),
         )
         .where(F.col("deliveries") > 1)
         .select(
@@ -212,7 +214,7 @@ def duplicate_deliveries(order_records: DataFrame) -> DataFrame:
             "files",
             "first_loaded_at",
             "last_loaded_at",
-            (F.col("_versions") == 1).alias("identical"),
+            (F.col("_least") == F.col("_most")).alias("identical"),
         )
     )
 
