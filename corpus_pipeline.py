@@ -2,6 +2,11 @@
 
 Each stage takes (spark, documents, folder of stored tables).  A stage's result
 is written as Parquet and read again as the next stage's documents.
+
+Null and empty texts and texts without a letter leave in the first stage.  Very
+long texts pass through whole.  Rows with one id are one document: they stay or
+go together.  Other columns are kept up to the last stage, and empty tables give
+empty results.
 """
 
 from __future__ import annotations
