@@ -173,6 +173,7 @@ def kd_shards(
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_key"),
         *[c.cast("double").alias(n) for n, c in _dimensions(text).items()],
+        F.lit(0).alias("node"),
     ).write.parquet(stored)
     rows = spark.read.parquet(stored)
     names = [n for n in rows.columns if n.startswith("d_")]
@@ -183,11 +184,11 @@ def kd_shards(
     heavy = rows.groupBy("text_key").agg(F.sum("weight").alias("weight")).where(F.col("weight") > F.lit(HEAVY * share))
     where, capacity = _place_heavy([tuple(r) for r in heavy.collect()], leaves, total)
     fixed = F.broadcast(_small_table(spark, where, "text_key long, leaf int"))
-    tree = rows.join(fixed, "text_key", "left_anti").withColumn("node", F.lit(0))
+    tree = rows.join(fixed, "text_key", "left_anti")
     ends = {0: leaves}
     while any(end - node > 1 for node, end in ends.items()):
         tree = _split(tree, ends, capacity, names, exact=share / 1000)
-    placed = rows.join(fixed, "text_key").withColumnRenamed("leaf", "node").select(tree.columns).unionByName(tree)
+    placed = rows.join(fixed, "text_key").withColumn("node", F.col("leaf")).select(tree.columns).unionByName(tree)
     blocks = -(-count // block_rows) or 1
     sharded = placed.select("id", "weight", "text_crc32", F.col("node").alias("shard")).withColumn(
         "block", F.pmod(F.xxhash64("id"), F.lit(blocks))
