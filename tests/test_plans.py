@@ -8,6 +8,7 @@ import pytest
 from marginkit.operators import joins
 from marginkit.plans import (
     breakdowns,
+    channels,
     customer_changes,
     customers,
     estimates,
@@ -19,6 +20,7 @@ from marginkit.plans import (
     products,
     quality,
     reports,
+    restatements,
 )
 from marginkit.sources.json_orders import scan_json
 
@@ -26,8 +28,8 @@ from marginkit.sources.json_orders import scan_json
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"]
 
 MODULES = [layers, reports, breakdowns, customers, products, quality, maintenance, feed, estimates]
-MODULES += [customer_changes, intake, key_repair]
-STORING = {"customer_upsert_job", "customer_history_job", "profit_aggregate_merge_job"}
+MODULES += [channels, customer_changes, intake, key_repair, restatements]
+STORING = {"curated_order_lines_job", "customer_upsert_job", "customer_history_job", "profit_aggregate_merge_job"}
 
 
 def _jobs():
