@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.llm.words import ALNUM, mixed, split_words, text_bytes, text_slices
@@ -108,20 +108,23 @@ def fit_grades(
     )
 
 
-def train_grades(rated: DataFrame, grades: int = 3, most_rows: int = 20_000) -> GradeModel | None:
-    """Fit on about ``most_rows`` rated whole texts (columns ``text`` and ``grade``, from 0).
+def _key(text: str = "text") -> Column:
+    """Number of a text that all its copies share."""
+    return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
-    Each grade may fill its part of that number.  Copies count once, so that a
-    text with many of them neither fills the sample nor keeps a grade out of it.
-    Rows without a grade are not used; without any rated row there is no model.
-    """
-    usable = rated.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("grade").cast("int"))
-    usable = usable.where(F.col("grade").between(0, grades - 1))
-    texts = usable.groupBy("grade").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
-    counts = {r.grade: r.texts for r in texts.collect()}
+
+def _drawn(keyed: DataFrame, grades: int, most_rows: int) -> DataFrame | None:
+    """Rows of ``keyed`` (columns ``key`` and ``grade``) to learn from: all copies of a text or none."""
+    usable = keyed.withColumn("grade", F.col("grade").cast("int")).where(F.col("grade").between(0, grades - 1))
+    counts = {r.grade: r.texts for r in usable.groupBy("grade").agg(F.approx_count_distinct("key", 0.02).alias("texts")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for g, n in counts.items() for x in (g, min(1.0, most_rows / grades / n))])
+    return usable.where(F.pmod("key", F.lit(1_000_000)) < share[F.col("grade")] * 1_000_000)
+
+
+def _fit_texts(drawn: DataFrame, grades: int) -> GradeModel:
+    """Fit on the distinct texts drawn (columns ``text`` and ``grade``)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -129,15 +132,41 @@ def train_grades(rated: DataFrame, grades: int = 3, most_rows: int = 20_000) ->
             lists = [feature[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
             yield pa.record_batch({"grade": batch.column(1), "features": pa.array(lists, pa.binary())})
 
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("grade")] * 1_000_000).distinct()
+    texts = drawn.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "grade").distinct()
     rows = sorted(
-        (r.grade, bytes(r.features)) for r in drawn.mapInArrow(measure, "grade int, features binary").collect()
+        (r.grade, bytes(r.features)) for r in texts.mapInArrow(measure, "grade int, features binary").collect()
     )
     parts = [np.frombuffer(f, "<i4") for _, f in rows]
     first = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
     return fit_grades(np.concatenate(parts).astype(np.int64), first, np.array([g for g, _ in rows]), grades)
 
 
+def train_grades(rated: DataFrame, grades: int = 3, most_rows: int = 20_000) -> GradeModel | None:
+    """Fit on about ``most_rows`` rated whole texts (columns ``text`` and ``grade``, from 0).
+
+    Each grade may fill its part of that number.  Copies count once, so that a
+    text with many of them neither fills the sample nor keeps a grade out of it.
+    Rows without a grade are not used; without any rated row there is no model.
+    """
+    drawn = _drawn(rated.select("text", "grade", _key().alias("key")), grades, most_rows)
+    return None if drawn is None else _fit_texts(drawn, grades)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, grades: int = 3, most_rows: int = 20_000) -> GradeModel | None:
+    """``train_grades`` on the labelled documents, without moving any text that isn't learned from.
+
+    Ids and text numbers meet the labels; the few documents drawn are then
+    looked up where their texts lie.
+    """
+    keyed = docs.select("doc_id", _key().alias("key"))
+    drawn = _drawn(keyed.join(document_grades(labels), "doc_id"), grades, most_rows)
+    if drawn is None:
+        return None
+    chosen = drawn.groupBy("grade", "key").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select("doc_id", "text", _key().alias("key")).join(F.broadcast(chosen), ["doc_id", "key"])
+    return _fit_texts(texts, grades)
+
+
 def grade_documents(
     docs: DataFrame, model: GradeModel | None, wanted: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -163,15 +192,20 @@ def grade_documents(
     return found.withColumnRenamed("id", id_column)
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents with one grade: 0 toxic, 1 poor, 2 good."""
+def document_grades(labels: DataFrame) -> DataFrame:
+    """One grade per label: 0 toxic, 1 poor, 2 good."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled documents with their grade."""
+    return docs.select("doc_id", "text").join(document_grades(labels), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of all stored documents, and whether each is good enough to train on."""
     docs = read_table(spark, folder, "documents")
-    model = train_grades(rated_documents(docs, read_table(spark, folder, "labels")))
+    model = train_on_labels(docs, read_table(spark, folder, "labels"))
     found = grade_documents(docs, model, wanted=2)
     return found.withColumn("selected", F.coalesce(F.col("tail_probability") >= 0.5, F.lit(True)))

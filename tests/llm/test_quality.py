@@ -1,6 +1,8 @@
+import numpy as np
 from pyspark.sql import functions as F
 
-from marginkit.llm.quality import grade_documents, rated_documents, train_grades
+from marginkit.llm import quality
+from marginkit.llm.quality import grade_documents, rated_documents, train_grades, train_on_labels
 
 
 def test_grades_follow_telling_words(spark):
@@ -31,6 +33,20 @@ def test_copies_neither_fill_the_sample_nor_hide_a_grade(spark):
     assert found[1] + 0.3 < found[2]
 
 
+def test_learning_from_labels_moves_no_texts(spark, monkeypatch):
+    rows = [(i, f"{['awful', 'dull', 'fine'][i % 3]} w{i // 6}") for i in range(300)] + [(300, None), (301, "unrated")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rated = [(i, int(i % 3 == 2), int(i % 3 == 0)) for i in range(300)]
+    labels = spark.createDataFrame(rated, "doc_id long, quality int, toxic int")
+    drawn = []
+    fit = quality._fit_texts
+    monkeypatch.setattr(quality, "_fit_texts", lambda texts, grades: drawn.append(texts) or fit(texts, grades))
+    model, known = train_on_labels(docs, labels), train_grades(rated_documents(docs, labels))
+    assert np.array_equal(model.weights, known.weights) and np.array_equal(model.thresholds, known.thresholds)
+    plan = drawn[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and drawn[0].count() == 150
+
+
 def test_grades_of_texts_not_learned_from(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
