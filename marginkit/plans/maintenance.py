@@ -58,10 +58,14 @@ MONTH_TOTALS = (
 
 
 def order_dedup(order_records: DataFrame) -> DataFrame:
-    """One row per row_id: its earliest load, ties broken by the smallest source_file."""
+    """One row per row_id: its earliest load, ties broken by the smallest source_file.
+
+    Few lines come twice, so rows meet their copies before they are compared:
+    sorting and comparing them ahead of the shuffle would only fill memory.
+    """
     rest = [c for c in ORDER_RECORD_COLUMNS if c not in ("row_id", "loaded_at", "source_file")]
     first = F.min(F.struct("loaded_at", "source_file", *rest)).alias("_first")
-    picked = order_records.groupBy("row_id").agg(first)
+    picked = order_records.repartition("row_id").groupBy("row_id").agg(first)
     return picked.select("row_id", *[F.col(f"_first.{c}").alias(c) for c in ORDER_RECORD_COLUMNS[1:]])
 
 

@@ -63,6 +63,12 @@ def test_customer_history_versions(spark):
     assert len([k for k in versions if k[0] == "C2"]) == 1
 
 
+def test_order_dedup_sorts_rows_once_after_the_shuffle(spark):
+    records = spark.createDataFrame([], ORDER_RECORDS_SCHEMA)
+    plan = maintenance.order_dedup(records)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("SortAggregate") < plan.index("REPARTITION_BY_COL") and "Aggregate" not in plan[plan.index("REPARTITION_BY_COL") :]
+
+
 def test_order_dedup_keeps_first_load_and_is_idempotent(spark):
     first = ("a.json", _t(1))
     rows = [
